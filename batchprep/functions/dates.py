@@ -50,7 +50,7 @@ def iso_date_col(c: Column | str) -> Column:
     ASCII digits and name a real day (the round trip rejects 2024-02-30).
     """
     s = F.col(c) if isinstance(c, str) else c
-    parsed = F.try_to_date(s, F.lit("yyyy-MM-dd"))
+    parsed = F.try_to_date(s, "yyyy-MM-dd")
     ok = s.rlike(ISO_DATE_PATTERN) & (F.date_format(parsed, "yyyy-MM-dd") == s)
     return F.when(ok, parsed)
 

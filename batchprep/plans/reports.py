@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import day_strings
 from ..operators import aggregates, inspect, inventory, quality, sampling
+from ..sinks.parquet import check_not_input, write_parquet
 from ..sources.tables import read_table
 
 BANK, PARTNER, LISTING = "transactions", "partner_transactions", "landing_files"
@@ -241,3 +242,126 @@ def bank_sampled_fraud_rate(spark: SparkSession, lake_dir: str, fraction: float
         .groupBy("batch_date")
         .agg(F.count(F.lit(1)).alias("n_sampled"), F.avg(F.col("tx_fraud").cast("double")).alias("fraud_rate"))
     )
+
+
+def bank_random_sample(
+    spark: SparkSession, lake_dir: str, output_path: str | None = None, fraction: float = 0.01, seed: int = 42
+) -> DataFrame:
+    """Store a seeded ~``fraction`` Bernoulli sample of the bank feed; return it read back.
+
+    The draw happens on each task while scanning, so the job is one pass with
+    no shuffle; the write replaces any earlier sample.
+    """
+    from ..session import work_dir
+
+    path = output_path or work_dir(spark, "random-sample")
+    feed = read_table(spark, lake_dir, BANK)
+    write_parquet(sampling.random_sample(feed, fraction, seed), path, mode="overwrite")
+    return spark.read.schema(feed.schema).parquet(path)
+
+
+def partner_pinned_sample(spark: SparkSession, lake_dir: str, output_path: str | None = None, n: int = 5) -> DataFrame:
+    """Take ``n`` partner rows once; count, store and preview those same rows.
+
+    Returns the stored sample read back. The count and the preview come from
+    the same pinned rows (see :func:`sampling.pinned_sample`).
+    """
+    from ..session import work_dir
+
+    path = output_path or work_dir(spark, "pinned-sample")
+    feed = read_table(spark, lake_dir, PARTNER)
+    check_not_input(feed, path)
+    with sampling.pinned_sample(feed, n) as sample:
+        counted = sample.count()
+        write_parquet(sample, path, mode="overwrite", guard_inputs=False)
+        shown = sampling.preview(sample, n)
+        if shown.count() != counted:
+            raise RuntimeError("preview and count disagree on the pinned sample")
+    return spark.read.schema(feed.schema).parquet(path)
+
+
+PARTNER_DAY_OVERWRITE_SQL = "SELECT * FROM partner_transactions WHERE batch_date = '2024-03-02'"
+
+
+def partner_day_overwrite(
+    spark: SparkSession, lake_dir: str, output_path: str | None = None, first: str = "2024-03-01", second: str = "2024-03-02"
+) -> DataFrame:
+    """Write one partner day to a path, then another day over it; return what remains.
+
+    The second write replaces the first, so reruns never accumulate rows.
+    """
+    from ..session import work_dir
+
+    path = output_path or work_dir(spark, "overwrite-sink")
+    feed = read_table(spark, lake_dir, PARTNER)
+    write_parquet(feed.where(F.col("batch_date") == first), path, mode="overwrite")
+    write_parquet(feed.where(F.col("batch_date") == second), path, mode="overwrite")
+    return spark.read.schema(feed.schema).parquet(path)
+
+
+PARTNER_DAY_CREATE_ONLY_SQL = "SELECT * FROM partner_transactions WHERE batch_date = '2024-03-01'"
+
+
+def partner_day_create_only(
+    spark: SparkSession, lake_dir: str, output_path: str | None = None, first: str = "2024-03-01", second: str = "2024-03-02"
+) -> DataFrame:
+    """Write one partner day to a new path; a second, create-only write must fail.
+
+    Returns the path's rows afterwards: exactly the first day's.
+    """
+    from pyspark.errors import AnalysisException
+
+    from ..session import work_dir
+
+    path = output_path or work_dir(spark, "create-only-sink")
+    feed = read_table(spark, lake_dir, PARTNER)
+    write_parquet(feed.where(F.col("batch_date") == first), path, mode="errorifexists")
+    try:
+        write_parquet(feed.where(F.col("batch_date") == second), path, mode="errorifexists")
+    except AnalysisException as exc:
+        if "PATH_ALREADY_EXISTS" not in str(exc):
+            raise
+    else:
+        raise RuntimeError(f"create-only write to existing {path} did not fail")
+    return spark.read.schema(feed.schema).parquet(path)
+
+
+CSV_BAD_LINES_SQL = r"""
+WITH l AS (SELECT * FROM csv_lines WHERE regexp_matches(file_path, '^input_data/[^/]*\.csv$')),
+     f AS (SELECT *, CASE WHEN regexp_matches(line, '^"([^"]|"")*"(,|$)')
+                          THEN replace(regexp_extract(line, '^"((?:[^"]|"")*)"', 1), '""', '"')
+                          ELSE split_part(line, ',', 1) END AS field
+           FROM l WHERE NOT (line = '' OR regexp_matches(line, '^ +$') OR starts_with(line, '#')))
+SELECT file_path, line_no, line FROM f
+WHERE NOT (regexp_matches(field, '^[+-]?\p{Nd}+$')
+           AND (TRY_CAST(field AS INTEGER) IS NOT NULL
+                OR (NOT regexp_matches(field, '^[+-]?[0-9]+$')
+                    AND length(regexp_replace(field, '^[+-]?0*', '')) <= 9)))
+"""
+
+
+def csv_quarantine(spark: SparkSession, lake_dir: str, output_path: str | None = None) -> DataFrame:
+    """Store the drop-folder CSV lines that give a row but no usable integer.
+
+    Reads the line table (``csv_lines``: file, line number, text), keeps the
+    bad lines with their position in a table of their own, apart from the
+    totals, and returns it read back.
+    """
+    from ..session import work_dir
+    from .csv_total import csv_bad_lines
+
+    path = output_path or work_dir(spark, "csv-bad-lines")
+    bad = csv_bad_lines(read_table(spark, lake_dir, "csv_lines"))
+    write_parquet(bad, path, mode="overwrite")
+    return spark.read.schema(bad.schema).parquet(path)
+
+
+def bank_capped_rewrite(
+    spark: SparkSession, lake_dir: str, output_path: str | None = None, max_rows_per_file: int = 100_000
+) -> DataFrame:
+    """Rewrite the bank feed into ``batch_date=…`` folders with no file over the cap."""
+    from ..session import work_dir
+    from .rewrite import capped_folder_rewrite
+
+    path = output_path or work_dir(spark, "capped-rewrite")
+    return capped_folder_rewrite(read_table(spark, lake_dir, BANK), path, max_rows_per_file)
