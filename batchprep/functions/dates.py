@@ -62,6 +62,6 @@ def day_strings(spark, first: object, last: object):
     Python row by row.
     """
     start, end = iso_day(first), iso_day(last)
-    return spark.range(1).select(
+    return spark.range(0, 1, numPartitions=1).select(
         F.explode(F.sequence(F.to_date(F.lit(start)), F.to_date(F.lit(end)))).alias("d")
     ).select(F.date_format("d", "yyyy-MM-dd").alias("batch_date"))

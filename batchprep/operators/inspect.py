@@ -14,6 +14,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
+from ..functions.literals import literal_table
 from .aggregates import LABEL_CANDIDATES, pick_label
 
 
@@ -55,7 +56,7 @@ def schema_compare(spark: SparkSession, left: DataFrame, right: DataFrame) -> Da
             StructField("same_type", BooleanType(), False),
         ]
     )
-    return spark.createDataFrame(rows, schema)
+    return literal_table(spark, rows, schema)
 
 
 def label_column_pick(
@@ -75,4 +76,4 @@ def label_column_pick(
             StructField("columns", ArrayType(StringType(), False), False),
         ]
     )
-    return spark.createDataFrame(rows, schema)
+    return literal_table(spark, rows, schema)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ..functions.dates import iso_day
+from ..functions.literals import literal_table
 from ..functions.paths import date_of_path
 from ..operators.aggregates import count_if_any
 from ..operators.inventory import STATUS_EMPTY, STATUS_MISSING, STATUS_OK
@@ -84,7 +85,7 @@ def row_counts_by_date(
     days: Iterable[object],
     listed: DataFrame | None = None,
     output_for: Callable[[str], str] | None = None,
-    parallel_writes: int = 8,
+    parallel_writes: int = 16,
 ) -> DataFrame:
     """Row count and status for each requested day, scanning all folders at once.
 
@@ -96,12 +97,12 @@ def row_counts_by_date(
     several small writes at a time.
     """
     wanted = sorted({iso_day(d) for d in days})
-    requested = spark.createDataFrame([(d,) for d in wanted], "batch_date STRING")
+    requested = literal_table(spark, [(d,) for d in wanted], "batch_date STRING")
     counts, folders = counts_by_date(spark, base, wanted)
     if listed is None:
-        listed = spark.createDataFrame([(d,) for d in sorted(folders)], "batch_date STRING")
+        listed = literal_table(spark, [(d,) for d in sorted(folders)], "batch_date STRING")
     if counts is None:
-        counts = spark.createDataFrame([], "batch_date STRING, n_rows BIGINT")
+        counts = literal_table(spark, [], "batch_date STRING, n_rows BIGINT")
     flagged = listed.select("batch_date").distinct().select("batch_date", F.lit(True).alias("_listed"))
     j = requested.join(flagged, "batch_date", "left").join(counts, "batch_date", "left")
     is_listed = F.coalesce(F.col("_listed"), F.lit(False))
@@ -112,16 +113,17 @@ def row_counts_by_date(
         F.when(is_listed & (n > 0), n).cast("long").alias("result"),
         status.alias("status"),
     )
-    result = result.checkpoint(eager=True) if spark.sparkContext.getCheckpointDir() else result.cache()
+    # One row per requested date: a report-sized table, collected once so the
+    # scan is not repeated for every output written below.
+    rows = [tuple(r) for r in result.collect()]
     if output_for is not None:
-        # The per-date table is one row per requested date, so listing the
-        # dates to write is a small, bounded collect.
-        todo = [r.batch_date for r in result.where(F.col("status") != STATUS_MISSING).select("batch_date").collect()]
 
-        def write_one(day: str) -> None:
-            one = result.where(F.col("batch_date") == day).select("result").where(F.col("result").isNotNull())
+        def write_one(row: tuple) -> None:
+            day, value, _status = row
+            one = literal_table(spark, [(value,)] if value is not None else [], RESULT_SCHEMA)
             write_parquet(one, output_for(day), mode="overwrite", guard_inputs=False)
 
+        todo = [r for r in rows if r[2] != STATUS_MISSING]
         with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
             list(pool.map(write_one, todo))
-    return result
+    return literal_table(spark, rows, DATE_RESULT_SCHEMA)
