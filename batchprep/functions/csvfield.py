@@ -7,7 +7,7 @@ apart with their position:
 
 * an empty line, a line of only spaces, or one starting with ``#`` gives no row;
 * any other line gives one value, its first comma-separated field with double
-  quotes removed (a quoted field may hold commas);
+  quotes removed (a quoted field may hold commas; see :func:`first_field`);
 * the value is a 32-bit integer when the field is an optional sign followed by
   decimal digits of any script, and in range; otherwise it is null.
   Nothing is trimmed.
@@ -41,12 +41,29 @@ def gives_row(line: Column | str) -> Column:
     return ~((s == "") | s.rlike("^ +$") | s.startswith("#"))
 
 
+# A field opening with a double quote, as Spark's CSV reader parses it (escape
+# character backslash): closed and followed only by spaces up to the next comma
+# or the end; or never closed, running to the end of the line.
+QUOTED_CLOSED = r'^"((?:[^"\\]|\\.)*)" *(?:,|$)'
+QUOTED_OPEN = r'^"((?:[^"\\]|\\.)*)$'
+
+
 def first_field(line: Column | str) -> Column:
-    """The first comma-separated field with its double quotes removed."""
+    """The first comma-separated field with its double quotes removed.
+
+    A closed quoted field may hold commas; an unclosed one runs to the end of
+    the line. A quote followed by other text before the comma leaves the
+    field as written, quotes included, which never reads as an integer.
+    """
     s = F.col(line) if isinstance(line, str) else line
-    quoted = F.regexp_extract(s, r'^"((?:[^"]|"")*)"', 1)
-    return F.when(s.startswith('"') & s.rlike(r'^"((?:[^"]|"")*)"(,|$)'), F.regexp_replace(quoted, '""', '"')).otherwise(
-        F.substring_index(s, ",", 1)
+
+    def unescape(c: Column) -> Column:
+        return F.regexp_replace(c, r"\\(.)", "$1")
+
+    return (
+        F.when(s.rlike(QUOTED_CLOSED), unescape(F.regexp_extract(s, QUOTED_CLOSED, 1)))
+        .when(s.rlike(QUOTED_OPEN), unescape(F.regexp_extract(s, QUOTED_OPEN, 1)))
+        .otherwise(F.substring_index(s, ",", 1))
     )
 
 

@@ -71,6 +71,12 @@ def relative_to(c: Column | str, root: str) -> Column:
     return F.regexp_extract(s, "^.*?" + re.escape(path_part(root)) + "/(.*)$", 1)
 
 
+def normalized_uri(c: Column | str) -> Column:
+    """A file URI with its scheme separator spelled one way (``file:/x`` = ``file:///x``)."""
+    s = F.col(c) if isinstance(c, str) else c
+    return F.regexp_replace(s, r"^([A-Za-z][A-Za-z0-9+.-]*):/+", "$1:///")
+
+
 def same_file(a: str, b: str) -> bool:
     return path_part(a) == path_part(b)
 

@@ -328,8 +328,10 @@ def partner_day_create_only(
 
 CSV_BAD_LINES_SQL = r"""
 WITH l AS (SELECT * FROM csv_lines WHERE regexp_matches(file_path, '^input_data/[^/]*\.csv$')),
-     f AS (SELECT *, CASE WHEN regexp_matches(line, '^"([^"]|"")*"(,|$)')
-                          THEN replace(regexp_extract(line, '^"((?:[^"]|"")*)"', 1), '""', '"')
+     f AS (SELECT *, CASE WHEN regexp_matches(line, '^"((?:[^"\\]|\\.)*)" *(?:,|$)')
+                          THEN regexp_replace(regexp_extract(line, '^"((?:[^"\\]|\\.)*)" *(?:,|$)', 1), '\\(.)', '\1', 'g')
+                          WHEN regexp_matches(line, '^"((?:[^"\\]|\\.)*)$')
+                          THEN regexp_replace(regexp_extract(line, '^"((?:[^"\\]|\\.)*)$', 1), '\\(.)', '\1', 'g')
                           ELSE split_part(line, ',', 1) END AS field
            FROM l WHERE NOT (line = '' OR regexp_matches(line, '^ +$') OR starts_with(line, '#')))
 SELECT file_path, line_no, line FROM f
