@@ -26,9 +26,13 @@ CSV_FILE_GLOB = "*.csv"
 
 
 def basename(c: Column | str) -> Column:
-    """The object name after the last ``/``."""
+    """The object name after the last ``/``.
+
+    ``substring_index`` scans the path once; an end-anchored regex such as
+    ``[^/]*$`` is retried from every position and costs quadratic time per path.
+    """
     s = F.col(c) if isinstance(c, str) else c
-    return F.regexp_extract(s, r"[^/]*$", 0)
+    return F.substring_index(s, "/", -1)
 
 
 def is_part_file(c: Column | str) -> Column:
@@ -44,9 +48,10 @@ def is_part_name(name: str) -> bool:
 
 
 def date_of_path(c: Column | str) -> Column:
-    """The ``YYYY-MM-DD`` folder a file sits in, from its full path."""
+    """The ``YYYY-MM-DD`` folder a file sits in, from its full path; empty if none."""
     s = F.col(c) if isinstance(c, str) else c
-    return F.regexp_extract(s, r"/([0-9]{4}-[0-9]{2}-[0-9]{2})/[^/]*$", 1)
+    folder = F.substring_index(F.substring_index(s, "/", -2), "/", 1)
+    return F.when(folder.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), folder).otherwise(F.lit(""))
 
 
 def path_part(uri: str) -> str:

@@ -192,3 +192,11 @@ def test_operator_plans_stay_in_the_jvm(spark):
     ]:
         text = plan_text(df)
         assert not any(node in text for node in PYTHON_NODES), text
+
+
+def test_duplicate_report_same_without_broadcast(spark):
+    feed = _feed(spark, ROWS)
+    small = sorted(map(tuple, quality.duplicate_report(feed).collect()))
+    large = sorted(map(tuple, quality.duplicate_report(feed, broadcast_ids_up_to=0).collect()))
+    assert small == large
+    assert "BroadcastHashJoin" not in plan_text(quality.duplicate_report(feed, broadcast_ids_up_to=0))
