@@ -227,3 +227,33 @@ def test_incremental_refresh_equals_full_recount(spark, scratch):
         assert {r.batch_date: (r.n_rows, r.status) for r in got.collect()} == want
         rerun = scheduled.refresh_over_time(spark, listing, state, times, scratch)
         assert {r.batch_date: (r.n_rows, r.status) for r in rerun.collect()} == want
+
+
+
+
+def test_csv_total_does_not_depend_on_file_split_or_comments(spark):
+    import random
+    import tempfile
+
+    rng = random.Random(11)
+    values = [rng.randint(-(2**31), 2**31 - 1) for _ in range(300)]
+    totals = set()
+    for split in (1, 3, 17):
+        tmp = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        os.makedirs(os.path.join(tmp, "input_data"))
+        chunks = [values[i::split] for i in range(split)]
+        for i, chunk in enumerate(chunks):
+            lines = [str(v) for v in chunk]
+            for _ in range(5):
+                lines.insert(rng.randint(0, len(lines)), "# comment " + str(rng.random()))
+            with open(os.path.join(tmp, "input_data", f"part{i}.csv"), "w") as fh:
+                fh.write("\n".join(lines) + "\n")
+        b = Bucket(tmp)
+        totals.add(csvjobs.csv_total(spark, b.csv_glob, b.sum_output).first().result)
+    assert totals == {sum(values)}
+
+
+def test_whole_dataset_sample(spark, scratch):
+    from batchprep.operators.sampling import head
+
+    assert head(spark.range(12), None).count() == 12

@@ -123,3 +123,9 @@ def test_row_cap_per_file(spark, scratch):
     )
     assert sizes == [500, 1000, 1000]
     assert len(glob.glob(os.path.join(out, "part-*"))) == 3
+
+
+def test_folder_without_files_cannot_infer_a_schema(spark, scratch):
+    bank_layout(spark, scratch)
+    with pytest.raises(AnalysisException, match="UNABLE_TO_INFER_SCHEMA"):
+        scan_date(spark, os.path.join(scratch, "data", "input"), "2020-05-18").count()
