@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 from pyspark.storagelevel import StorageLevel
 
 from ..functions.text import as_text
@@ -109,3 +110,70 @@ def label_distribution_by_dataset(
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Spellings of a true / false label seen in loosely typed feeds, compared after trimming.
+TRUE_LABELS = ("1", "1.0", "true", "t", "yes", "y")
+FALSE_LABELS = ("0", "0.0", "false", "f", "no", "n")
+
+
+def label_as_int(c: Column | str) -> Column:
+    """A fraud label of any stored type as INT 1 / 0, or null when unreadable.
+
+    Integers pass through (only 0 and 1 count); text is trimmed and lower-cased
+    and matched against the known spellings, so ``' 1'``, ``'true'`` and
+    ``'0.0'`` resolve while anything else stays null.
+    """
+    s = F.col(c) if isinstance(c, str) else c
+    text = F.lower(F.trim(s.cast("string")))
+    return (
+        F.when(text.isin(*TRUE_LABELS), F.lit(1))
+        .when(text.isin(*FALSE_LABELS), F.lit(0))
+        .otherwise(F.lit(None).cast("int"))
+    )
+
+
+def unified_label_counts(
+    feeds: Mapping[str, DataFrame], candidates: Sequence[str] = LABEL_CANDIDATES
+) -> DataFrame | None:
+    """Rows per feed and resolved label (1, 0 or null), with the raw spellings seen.
+
+    ``n_spellings`` is the number of distinct stored values that resolved to the
+    label, so a feed whose label needs cleaning stands out.
+    """
+    parts = []
+    for name, df in feeds.items():
+        label = pick_label(df.columns, candidates)
+        if label is None:
+            continue
+        raw = df.groupBy(F.col(label).alias("_raw")).agg(F.count(F.lit(1)).alias("_n"))
+        parts.append(
+            raw.groupBy(label_as_int("_raw").alias("label"))
+            .agg(F.sum("_n").cast("long").alias("count"), F.count(F.lit(1)).alias("n_spellings"))
+            .select(F.lit(name).alias("dataset"), F.lit(label).alias("label_column"), "label", "count", F.col("n_spellings").cast("long"))
+        )
+    if not parts:
+        return None
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def latest_rows(df: DataFrame, key: str = "tx_id", order: Sequence[str] = ("batch_date", "file_name")) -> DataFrame:
+    """One row per ``key``: the one that ranks last on ``order``, then on every other column.
+
+    Re-deliveries and corrections land in later folders, so the latest folder
+    wins. Remaining ties fall to the other columns in stored order, each ranked
+    as (present, value) so nulls rank lowest; exact copies are equal anyway, so
+    the choice is repeatable. One aggregate with ``max_by``: each task keeps one
+    candidate per key before the shuffle, so repeats and a hot key collapse early.
+    """
+    rest = [c for c in df.columns if c != key and c not in order]
+    parts = []
+    for c in (*order, *rest):
+        value = F.array_join(F.col(c), "\u001f") if isinstance(df.schema[c].dataType, ArrayType) else F.col(c)
+        parts += [F.col(c).isNotNull().alias(f"{c}_present"), value.alias(f"{c}_value")]
+    row = F.struct(*[F.col(c) for c in df.columns])
+    picked = df.groupBy(key).agg(F.max_by(row, F.struct(*parts)).alias("_row"))
+    return picked.select("_row.*")

@@ -367,3 +367,40 @@ def bank_capped_rewrite(
 
     path = output_path or work_dir(spark, "capped-rewrite")
     return capped_folder_rewrite(read_table(spark, lake_dir, BANK), path, max_rows_per_file)
+
+
+LATEST_TRANSACTIONS_SQL = """
+SELECT x.* FROM (
+  SELECT arg_max(t, (batch_date IS NOT NULL, batch_date, file_name IS NOT NULL, file_name,
+                     tx_ts IS NOT NULL, tx_ts, customer_id IS NOT NULL, customer_id,
+                     terminal_id IS NOT NULL, terminal_id, channel IS NOT NULL, channel,
+                     amount IS NOT NULL, amount, tags IS NOT NULL, array_to_string(tags, chr(31)),
+                     tx_fraud IS NOT NULL, tx_fraud, note IS NOT NULL, note)) AS x
+  FROM transactions t GROUP BY tx_id)
+"""
+
+
+def latest_transactions(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """The bank feed with one row per transaction id: its latest delivery.
+
+    Exact copies collapse and re-deliveries or corrections in later folders
+    replace earlier ones, giving the table downstream models should read.
+    """
+    return quality.latest_rows(read_table(spark, lake_dir, BANK))
+
+
+UNIFIED_LABEL_COUNTS_SQL = """
+WITH raw AS (SELECT 'transactions' AS dataset, 'tx_fraud' AS label_column, CAST(tx_fraud AS VARCHAR) AS v FROM transactions
+             UNION ALL SELECT 'partner_transactions', 'fraud_tx', fraud_tx FROM partner_transactions),
+     n AS (SELECT *, CASE WHEN lower(trim(v)) IN ('1', '1.0', 'true', 't', 'yes', 'y') THEN 1
+                          WHEN lower(trim(v)) IN ('0', '0.0', 'false', 'f', 'no', 'n') THEN 0 END AS label
+           FROM raw)
+SELECT dataset, label_column, label, count(*) AS "count",
+       count(DISTINCT v) + max(CASE WHEN v IS NULL THEN 1 ELSE 0 END) AS n_spellings
+FROM n GROUP BY 1, 2, 3
+"""
+
+
+def unified_label_counts(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Both feeds' labels resolved to 1 / 0 / null, with rows and raw spellings per value."""
+    return quality.unified_label_counts(_feeds(spark, lake_dir))

@@ -200,3 +200,16 @@ def test_duplicate_report_same_without_broadcast(spark):
     large = sorted(map(tuple, quality.duplicate_report(feed, broadcast_ids_up_to=0).collect()))
     assert small == large
     assert "BroadcastHashJoin" not in plan_text(quality.duplicate_report(feed, broadcast_ids_up_to=0))
+
+
+def test_latest_rows_keeps_the_latest_delivery(spark):
+    got = {r.tx_id: r for r in quality.latest_rows(_feed(spark, ROWS)).collect()}
+    assert sorted(got) == [1, 2, 3, 4, 5]
+    assert got[2].batch_date == "2024-03-03" and got[3].amount == D("-5.00") and got[3].tx_fraud == 1
+    assert got[4].tags == ["b", "a"]
+
+
+def test_label_as_int(spark):
+    df = spark.createDataFrame([(v,) for v in ["0", "1", " 1", "true", "false", "0.0", "TRUE", "2", "", None]], "v STRING")
+    got = [r[0] for r in df.select(quality.label_as_int("v")).collect()]
+    assert got == [0, 1, 1, 1, 0, 0, 1, None, None, None]

@@ -28,6 +28,8 @@ WITH_SQL = [
     (R.csv_quarantine, R.CSV_BAD_LINES_SQL),
     (R.partner_day_overwrite, R.PARTNER_DAY_OVERWRITE_SQL),
     (R.partner_day_create_only, R.PARTNER_DAY_CREATE_ONLY_SQL),
+    (R.latest_transactions, R.LATEST_TRANSACTIONS_SQL),
+    (R.unified_label_counts, R.UNIFIED_LABEL_COUNTS_SQL),
 ]
 
 
