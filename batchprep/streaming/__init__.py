@@ -14,7 +14,11 @@ from .feeds import (
     run_available,
 )
 
+from .scoring import read_scores, score_stream
+
 __all__ = [
+    "score_stream",
+    "read_scores",
     "folder_counts_stream",
     "csv_total_stream",
     "ingest_stream",
