@@ -85,7 +85,7 @@ def row_counts_by_date(
     days: Iterable[object],
     listed: DataFrame | None = None,
     output_for: Callable[[str], str] | None = None,
-    parallel_writes: int = 16,
+    parallel_writes: int = 32,
 ) -> DataFrame:
     """Row count and status for each requested day, scanning all folders at once.
 
