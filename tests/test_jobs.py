@@ -257,3 +257,17 @@ def test_whole_dataset_sample(spark, scratch):
     from batchprep.operators.sampling import head
 
     assert head(spark.range(12), None).count() == 12
+
+
+def test_multi_date_counts_agree_with_single_date_job(spark, scratch):
+    bank_layout(spark, scratch)
+    base = os.path.join(scratch, "data", "input")
+    days = ["2020-01-19", "2020-02-18", "2020-04-18", "2020-05-18", "2020-06-17"]
+    many = {r.batch_date: r.result for r in daily_count.row_counts_by_date(spark, base, days).collect()}
+    for day in days:
+        try:
+            single = daily_count.daily_row_count(spark, base, day, os.path.join(scratch, "single", day)).collect()
+        except AnalysisException:
+            assert many[day] is None
+            continue
+        assert many[day] == (single[0].result if single else None)
