@@ -271,3 +271,23 @@ def test_multi_date_counts_agree_with_single_date_job(spark, scratch):
             assert many[day] is None
             continue
         assert many[day] == (single[0].result if single else None)
+
+
+def test_labels_and_counts_across_drifting_schemas(spark, scratch):
+    base = os.path.join(scratch, "data", "input")
+    bank_layout(spark, scratch)
+    # a day whose label is spelled differently, and a day with no label at all
+    renamed = spark.createDataFrame([(20, 0), (21, 1), (22, 1)], "tx_id BIGINT, fraud_tx INT")
+    renamed.write.parquet(os.path.join(base, "2020-02-19"))
+    spark.range(2).withColumnRenamed("id", "tx_id").write.parquet(os.path.join(base, "2020-03-19"))
+
+    ordered = extract.sample_label_check(spark, os.path.join(base, "2020-01-19"), n=5, max_files=None, order_by="tx_id")
+    assert {r.tx_fraud: r["count"] for r in ordered.collect()} == {0: 3, 1: 1, None: 1}
+    renamed_counts = extract.sample_label_check(spark, os.path.join(base, "2020-02-19"), max_files=None)
+    assert {r.fraud_tx: r["count"] for r in renamed_counts.collect()} == {0: 1, 1: 2}
+    with pytest.warns(UserWarning, match="available columns"):
+        assert extract.sample_label_check(spark, os.path.join(base, "2020-03-19")) is None
+
+    days = ["2020-01-19", "2020-02-18", "2020-02-19", "2020-03-19"]
+    got = {r.batch_date: r.result for r in daily_count.row_counts_by_date(spark, base, days).collect()}
+    assert got == {"2020-01-19": 8, "2020-02-18": 3, "2020-02-19": 3, "2020-03-19": 2}
