@@ -49,8 +49,9 @@ def daily_row_count(
     with ``empty_mode`` (``"errorifexists"`` keeps an earlier result instead).
     """
     day = iso_day(day)
-    counted = count_if_any(scan_date(spark, base, day, schema=COUNT_SCHEMA))
-    pinned = counted.checkpoint(eager=True) if spark.sparkContext.getCheckpointDir() else counted.cache()
+    # Cached so the emptiness test and the write share one scan; the count is
+    # deterministic, so a lost block is simply recomputed.
+    pinned = count_if_any(scan_date(spark, base, day, schema=COUNT_SCHEMA)).cache()
     try:
         mode = "overwrite" if pinned.take(1) else empty_mode
         write_parquet(pinned, output_path, mode=mode, guard_inputs=False)
