@@ -291,3 +291,20 @@ def test_labels_and_counts_across_drifting_schemas(spark, scratch):
     days = ["2020-01-19", "2020-02-18", "2020-02-19", "2020-03-19"]
     got = {r.batch_date: r.result for r in daily_count.row_counts_by_date(spark, base, days).collect()}
     assert got == {"2020-01-19": 8, "2020-02-18": 3, "2020-02-19": 3, "2020-03-19": 2}
+
+
+def test_refresh_resumes_over_a_half_written_run(spark, scratch):
+    counts = bank_layout(spark, scratch)
+    base = os.path.join(scratch, "data", "input")
+    objects = []
+    for path in sorted(glob.glob(os.path.join(base, "*", "*"))):
+        day = os.path.basename(os.path.dirname(path))
+        objects.append((os.path.relpath(path, scratch), day, T.fromisoformat(day) + dt.timedelta(days=1)))
+    listing = spark.createDataFrame(objects, "file_path STRING, batch_date STRING, landed_ts TIMESTAMP_NTZ")
+    state_path = os.path.join(scratch, "state")
+    first = scheduled.refresh_counts(spark, listing, state_path, T(2020, 2, 1), scratch)
+    # a stop after the per-file table of the next run was written, before its daily table
+    junk = spark.createDataFrame([("x/part-0.parquet", "2020-01-19", 999)], scheduled.FILE_COUNTS_SCHEMA)
+    scheduled.append_version(junk, os.path.join(state_path, "file_counts"), first.version + 1)
+    got = scheduled.refresh_over_time(spark, listing, state_path, [T(2020, 6, 1)], scratch)
+    assert {r.batch_date: r.n_rows for r in got.collect()} == counts
