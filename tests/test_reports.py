@@ -108,3 +108,18 @@ def test_count_reads_no_column_and_filters_reach_the_scan(spark):
     assert "ReadSchema: struct<batch_date:string,tx_fraud:int>" in plan_text(R.bank_sampled_fraud_rate(spark, d))
     for fn, _ in WITH_SQL[:14]:
         assert not any(node in plan_text(fn(spark, d)) for node in PYTHON_NODES), fn.__name__
+
+
+@pytest.mark.parametrize("fn,sql", [
+    (R.bank_late_arrivals, R.BANK_LATE_ARRIVALS_SQL),
+    (R.landing_folder_inventory, R.LANDING_FOLDER_INVENTORY_SQL),
+    (R.latest_transactions, R.LATEST_TRANSACTIONS_SQL),
+], ids=["late_arrivals", "folder_inventory", "latest_transactions"])
+def test_reports_do_not_depend_on_the_session_time_zone(spark, fn, sql):
+    d = data_dir("sf0.001")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")
+    try:
+        assert_same(fn(spark, d), duck(d), sql)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
