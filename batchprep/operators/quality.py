@@ -177,3 +177,26 @@ def latest_rows(df: DataFrame, key: str = "tx_id", order: Sequence[str] = ("batc
     row = F.struct(*[F.col(c) for c in df.columns])
     picked = df.groupBy(key).agg(F.max_by(row, F.struct(*parts)).alias("_row"))
     return picked.select("_row.*")
+
+
+def clean_partner_rows(df: DataFrame, key: str = "tx_id", label: str = "fraud_tx") -> DataFrame:
+    """The partner feed in one clean shape: one row per id, typed label, tidy codes.
+
+    Rows equal in ``key`` are copies, so one per id is kept (the one that ranks
+    last, see :func:`latest_rows`). The currency code is trimmed and
+    upper-cased, a NaN amount becomes null, the merchant name loses outer
+    padding, and the label becomes INT 1 / 0 / null (:func:`label_as_int`).
+    """
+    one = latest_rows(df, key=key)
+    amount = F.when(F.isnan("amount"), F.lit(None).cast("double")).otherwise(F.col("amount"))
+    return one.select(
+        key,
+        "tx_ts",
+        "batch_date",
+        "customer_id",
+        "terminal_id",
+        F.trim("merchant").alias("merchant"),
+        amount.alias("amount"),
+        F.upper(F.trim("currency")).alias("currency"),
+        label_as_int(label).alias("fraud"),
+    )

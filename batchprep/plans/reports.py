@@ -404,3 +404,26 @@ FROM n GROUP BY 1, 2, 3
 def unified_label_counts(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Both feeds' labels resolved to 1 / 0 / null, with rows and raw spellings per value."""
     return quality.unified_label_counts(_feeds(spark, lake_dir))
+
+
+PARTNER_CLEAN_FEED_SQL = """
+WITH one AS (
+  SELECT x.* FROM (
+    SELECT arg_max(p, (batch_date IS NOT NULL, batch_date, file_name IS NOT NULL, file_name,
+                       tx_ts IS NOT NULL, tx_ts, customer_id IS NOT NULL, customer_id,
+                       terminal_id IS NOT NULL, terminal_id, merchant IS NOT NULL, merchant,
+                       amount IS NOT NULL, amount, currency IS NOT NULL, currency,
+                       fraud_tx IS NOT NULL, fraud_tx)) AS x
+    FROM partner_transactions p GROUP BY tx_id))
+SELECT tx_id, tx_ts, batch_date, customer_id, terminal_id, trim(merchant) AS merchant,
+       CASE WHEN isnan(amount) THEN NULL ELSE amount END AS amount,
+       upper(trim(currency)) AS currency,
+       CASE WHEN lower(trim(fraud_tx)) IN ('1', '1.0', 'true', 't', 'yes', 'y') THEN 1
+            WHEN lower(trim(fraud_tx)) IN ('0', '0.0', 'false', 'f', 'no', 'n') THEN 0 END AS fraud
+FROM one
+"""
+
+
+def partner_clean_feed(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """The partner feed with one row per id, a typed label and tidy codes."""
+    return quality.clean_partner_rows(read_table(spark, lake_dir, PARTNER))

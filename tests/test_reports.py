@@ -30,6 +30,7 @@ WITH_SQL = [
     (R.partner_day_create_only, R.PARTNER_DAY_CREATE_ONLY_SQL),
     (R.latest_transactions, R.LATEST_TRANSACTIONS_SQL),
     (R.unified_label_counts, R.UNIFIED_LABEL_COUNTS_SQL),
+    (R.partner_clean_feed, R.PARTNER_CLEAN_FEED_SQL),
 ]
 
 
