@@ -1,4 +1,5 @@
-"""Feed profiles: duplicates, late arrivals and per-folder label counts."""
+"""Feed profiles and clean-ups: duplicates, late arrivals, label distributions,
+label resolution, the latest row per id and a cleaned partner feed."""
 
 from __future__ import annotations
 
@@ -13,8 +14,8 @@ from ..functions.text import as_text
 from .aggregates import LABEL_CANDIDATES, pick_label
 
 
-# Ids broadcast to the scan tasks at most: 8 bytes each, well within the
-# default broadcast budget once hashed.
+# Most ids sent to every scan task: about 8 MB of keys, a few tens of MB once
+# hashed, far below Spark's broadcast size limit.
 BROADCAST_IDS_UP_TO = 1_000_000
 
 
