@@ -18,17 +18,30 @@ from pyspark.sql import SparkSession
 log = logging.getLogger(__name__)
 
 
+def _context(spark: SparkSession):
+    """The session's SparkContext, or ``None`` where there is none (Spark Connect)."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
+def configured_checkpoint_dir(spark: SparkSession) -> str | None:
+    """The reliable checkpoint folder the session names, if any; sets nothing."""
+    sc = _context(spark)
+    current = sc.getCheckpointDir() if sc is not None else None
+    return current or spark.conf.get("spark.checkpoint.dir", None)
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The session's reliable checkpoint folder, set locally if missing."""
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
+    sc = _context(spark)
+    current = configured_checkpoint_dir(spark)
     if current:
+        if sc is not None and not sc.getCheckpointDir():
+            sc.setCheckpointDir(current)
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir() or configured
-    if not sc.master.startswith("local"):
+    if sc is None or not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     local = tempfile.mkdtemp(prefix="batchprep-checkpoint-")
     log.warning("spark.checkpoint.dir is unset; using %s for this local session", local)
