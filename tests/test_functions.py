@@ -165,3 +165,24 @@ def test_literal_table_is_one_partition_without_python(spark):
     assert df.rdd.getNumPartitions() == 1
     assert not any(node in plan_text(df) for node in PYTHON_NODES)
     assert df.agg(F.sum("x")).first()[0] == sum(range(50))
+
+
+DATE_LIKE = st.one_of(
+    st.dates(min_value=dt.date(1900, 1, 1), max_value=dt.date(2100, 12, 31)).map(lambda d: d.isoformat()),
+    st.text(alphabet=list("0123456789-/ T:２"), min_size=0, max_size=12),
+    st.from_regex(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\Z"),
+)
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(DATE_LIKE, min_size=1, max_size=60))
+def test_iso_date_rule_same_in_spark_and_python(spark, values):
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i INT, d STRING")
+    got = [r.p for r in df.orderBy("i").select(iso_date_col("d").alias("p")).collect()]
+    want = []
+    for v in values:
+        try:
+            want.append(parse_iso_date(v))
+        except ValueError:
+            want.append(None)
+    assert got == want

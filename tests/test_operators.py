@@ -213,3 +213,21 @@ def test_label_as_int(spark):
     df = spark.createDataFrame([(v,) for v in ["0", "1", " 1", "true", "false", "0.0", "TRUE", "2", "", None]], "v STRING")
     got = [r[0] for r in df.select(quality.label_as_int("v")).collect()]
     assert got == [0, 1, 1, 1, 0, 0, 1, None, None, None]
+
+
+@pytest.mark.parametrize("values", [
+    ["0", "1", " 1", "1 ", "true", "TRUE", "True ", "false", "0.0", "1.0", "yes", "n", "2", "-1", "", " ", "nan", None],
+])
+def test_label_as_int_matches_its_rule(spark, values):
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i INT, v STRING")
+    got = [r[0] for r in df.orderBy("i").select(quality.label_as_int("v")).collect()]
+
+    def rule(v):
+        if v is None:
+            return None
+        t = v.strip(" ").lower()
+        return 1 if t in quality.TRUE_LABELS else 0 if t in quality.FALSE_LABELS else None
+
+    assert got == [rule(v) for v in values]
+    ints = spark.createDataFrame([(0,), (1,), (2,), (None,)], "v INT")
+    assert [r[0] for r in ints.select(quality.label_as_int("v")).collect()] == [0, 1, None, None]
