@@ -308,3 +308,22 @@ def test_refresh_resumes_over_a_half_written_run(spark, scratch):
     scheduled.append_version(junk, os.path.join(state_path, "file_counts"), first.version + 1)
     got = scheduled.refresh_over_time(spark, listing, state_path, [T(2020, 6, 1)], scratch)
     assert {r.batch_date: r.n_rows for r in got.collect()} == counts
+
+
+def test_scale_shapes_of_sample_and_rewrite_plans(spark, scratch):
+    from pyspark.sql import Window
+
+    from batchprep.sources import scan_parquet
+    from tests.helpers import plan_text
+
+    bank_layout(spark, scratch)
+    base = os.path.join(scratch, "data", "input")
+    chosen = extract.first_part_per_folder(spark, base)
+    rows = scan_parquet(spark, *chosen, part_files_only=False).withColumn("_f", F.col("_metadata.file_path"))
+    limited = rows.withColumn("_r", F.row_number().over(Window.partitionBy("_f").orderBy("_f"))).where("_r <= 5")
+    tree = plan_text(limited).split("\n\n")[0].splitlines()
+    exchange = next(i for i, line in enumerate(tree) if "Exchange" in line)
+    # A partial limit per file runs on each task, below (before) the shuffle.
+    assert any("WindowGroupLimit" in line for line in tree[exchange + 1 :])
+    feed = scan_parquet(spark, f"{base}/*")
+    assert "RebalancePartitions" in plan_text(feed.hint("rebalance", "batch_date"), "extended")
