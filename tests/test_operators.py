@@ -200,6 +200,7 @@ def test_duplicate_report_same_without_broadcast(spark):
     large = sorted(map(tuple, quality.duplicate_report(feed, broadcast_ids_up_to=0).collect()))
     assert small == large
     assert "BroadcastHashJoin" not in plan_text(quality.duplicate_report(feed, broadcast_ids_up_to=0))
+    assert "BroadcastHashJoin LeftSemi" in plan_text(quality.duplicate_report(feed))
 
 
 def test_latest_rows_keeps_the_latest_delivery(spark):
