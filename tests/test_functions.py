@@ -186,3 +186,12 @@ def test_iso_date_rule_same_in_spark_and_python(spark, values):
         except ValueError:
             want.append(None)
     assert got == want
+
+
+def test_under_matches_folders_not_name_prefixes():
+    assert paths.under("file:/a/out/part-0.parquet", "/a/out")
+    assert paths.under("file:///a/out/x/part-0.parquet", "file:/a/out/")
+    assert paths.under("s3a://bkt/a/out/p.parquet", "s3a://bkt/a")
+    assert not paths.under("file:/a/output/part-0.parquet", "/a/out")
+    assert not paths.under("s3a://bkt/b/p.parquet", "s3a://bkt/a")
+    assert paths.same_file("file:/a/b.parquet", "file:///a/b.parquet")
