@@ -1 +1,10 @@
-"""End-to-end jobs composed from sources, operators and sinks."""
+"""End-to-end jobs composed from sources, operators and sinks.
+
+* ``csv_total``   the CSV drop-folder total, per-file figures, bad-line quarantine
+* ``daily_count`` one date's row count; counts and statuses for many dates in one scan
+* ``extract``     first-part-file sample extracts and sample label checks
+* ``rewrite``     row-capped writes and capped folder rewrites
+* ``scheduled``   replays of scheduler requests, an upserted results table and an
+  incremental per-file count refresh, all stored as versioned tables
+* ``reports``     one function per report over a folder of feed tables
+"""
