@@ -99,7 +99,8 @@ def format_trees(messages: DataFrame, branches: int = 1) -> DataFrame:
 
 def read_turns(formatted: Column) -> Column:
     """Turns of a formatted conversation as an array of (``role``, ``text``)."""
-    parts = F.slice(F.split(formatted, r"<\|im_start\|>"), 2, 2**31 - 1)
+    parts = F.split(formatted, r"<\|im_start\|>")
+    parts = F.slice(parts, 2, F.size(parts) - 1)
     return F.transform(parts, lambda p: F.struct(
         unescape(F.substring_index(p, TEXT, 1)).alias("role"),
         unescape(F.substring_index(F.substring_index(p, TEXT, -1), END, 1)).alias("text"),
@@ -125,3 +126,20 @@ def threads(conversations: DataFrame, id_col: str = "conv_id") -> DataFrame:
         F.col(id_col).alias("tree_id"), place.alias("message_id"),
         F.when(place > 1, place - 1).alias("parent_id"), "role", "text", F.lit(0.0).alias("score"),
     )
+
+
+def digests(formatted: DataFrame) -> DataFrame:
+    """What :func:`format_trees` wrote, read back: turns, text under the loss mask, and lengths.
+
+    Turns are hashed as role, line break, text, line break; ``loss_chars`` counts
+    the unescaped text under the mask.
+    """
+    turns = read_turns(F.col("formatted"))
+    as_text = F.array_join(F.transform(turns, lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    loss = read_loss_text(F.col("formatted"), F.col("loss_spans"))
+    return formatted.select(
+        F.col("tree_id").alias("conv_id"), F.size(turns).cast("long").alias("n_turns"),
+        F.sha2(as_text.cast("binary"), 256).alias("turns_sha256"),
+        F.length(loss).cast("long").alias("loss_chars"), F.sha2(loss.cast("binary"), 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )

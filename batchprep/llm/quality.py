@@ -23,8 +23,8 @@ NGRAM = 3
 BUCKET_BITS = 16
 #: Odd multipliers that spread n-grams over the buckets.
 _STEP, _SPREAD = np.uint64(257), np.uint64(0x9E3779B97F4A7C15)
-#: Count added to every bucket, so unseen n-grams keep some probability.
-SMOOTHING = 0.5
+#: Count added to every bucket of both models at equal size, so that rare n-grams weigh little either way.
+SMOOTHING = 20.0
 #: Buckets per refinement level and levels when locating the k-th largest key.
 KEY_BUCKETS, KEY_LEVELS = 4096, 4
 
@@ -69,8 +69,9 @@ def fit_log_ratios(docs: DataFrame, is_target: Column, text_col: str = "text") -
     )
     size = 1 << BUCKET_BITS
     model = np.full((2, size), SMOOTHING)
+    scale = counts["target"].sum() / max(1, counts["raw"].sum())
     model[0, counts["bucket"]] += counts["target"]
-    model[1, counts["bucket"]] += counts["raw"]
+    model[1, counts["bucket"]] += counts["raw"] * scale
     logs = np.log(model) - np.log(model.sum(axis=1, keepdims=True))
     return logs[0] - logs[1]
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchprep.llm import mixing, pii, quality, toxicity
+from batchprep.llm import decontamination, line_dedup, lm_scoring, mixing, pii, quality, simhash, topk, toxicity
 from batchprep.llm.common import is_held_out
 from batchprep.sources.tables import read_table
 
@@ -66,3 +66,38 @@ def select_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     good = labels.where("quality = 1").select(F.col("doc_id").alias("_good_id")).distinct()
     marked = docs.join(good, docs["doc_id"] == F.col("_good_id"), "left")
     return quality.importance_resample(marked, F.col("_good_id").isNotNull()).drop("_good_id")
+
+
+def near_duplicates(spark: SparkSession, path: str) -> DataFrame:
+    """SimHash fingerprint and near-duplicate component of every document."""
+    return simhash.near_duplicates(read_table(spark, path, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, path: str) -> DataFrame:
+    """Benchmark items that occur in documents, edited copies included."""
+    return decontamination.contaminated(read_table(spark, path, "documents"), read_table(spark, path, "benchmark"))
+
+
+def repeated_passages(spark: SparkSession, path: str) -> DataFrame:
+    """Documents without the passages that earlier ones hold, and where these were cut."""
+    cleaned = line_dedup.dedup_lines(read_table(spark, path, "documents").select("doc_id", "text"))
+    return cleaned.select("doc_id", "text", F.size("cuts").cast("long").alias("n_cuts"), "cuts")
+
+
+def language_model_scores(spark: SparkSession, path: str) -> DataFrame:
+    """Log10 probability of every document, learned from nine tenths of them."""
+    held_out = is_held_out(F.col("doc_id"), 10, 0)
+    scores = lm_scoring.score_texts(read_table(spark, path, "documents"), ~held_out)
+    return scores.select(
+        "doc_id", (~F.col("is_training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
+
+
+def nearest_vectors(spark: SparkSession, path: str) -> DataFrame:
+    """The five highest inner products for every fiftieth vector against all others."""
+    vectors = read_table(spark, path, "embeddings").select(
+        F.col("vec_id").alias("id"), F.expr(topk.whole_numbers("embedding")).alias("vector")
+    )
+    return topk.exact_top_k(vectors.where("id % 50 = 0"), vectors, 5).select(
+        "query_id", "rank", F.col("id").alias("vec_id"), "score"
+    )
