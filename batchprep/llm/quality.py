@@ -24,7 +24,9 @@ BUCKET_BITS = 16
 #: Odd multipliers that spread n-grams over the buckets.
 _STEP, _SPREAD = np.uint64(257), np.uint64(0x9E3779B97F4A7C15)
 #: Count added to every bucket of both models at equal size, so that rare n-grams weigh little either way.
-SMOOTHING = 20.0
+SMOOTHING = 10.0
+#: Independent n-grams that a text counts as. Neighbouring ones depend on each other, so a long text is not surer evidence.
+EVIDENCE = 20
 #: Buckets per refinement level and levels when locating the k-th largest key.
 KEY_BUCKETS, KEY_LEVELS = 4096, 4
 
@@ -77,11 +79,12 @@ def fit_log_ratios(docs: DataFrame, is_target: Column, text_col: str = "text") -
 
 
 def log_weight(text: Column, log_ratios: np.ndarray) -> Column:
-    """Log importance weight of a text; 0 for an empty one."""
+    """Log importance weight of a text: the mean log ratio of its n-grams times ``EVIDENCE``; 0 for an empty one."""
 
     @F.pandas_udf("double")
     def weigh(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: float(log_ratios[ngram_buckets(t)].sum())).astype(float)
+        ratios = (log_ratios[ngram_buckets(t)] for t in texts)
+        return pd.Series([EVIDENCE * float(r.mean()) if len(r) else 0.0 for r in ratios], dtype=float)
 
     return weigh(F.coalesce(text, F.lit("")))
 
