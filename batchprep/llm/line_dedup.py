@@ -144,9 +144,12 @@ def dedup_lines(docs: DataFrame, min_words: int = 50, id_col: str = "doc_id", te
     starts = F.concat(F.array(F.lit(0)), F.col("cuts.end"))
     ends = F.concat(F.col("cuts.start"), F.array(F.length(text)))
     kept = F.array_join(F.zip_with(starts, ends, lambda a, b: text.substr(a + 1, b - a)), "")
+    # Cuts grow with the corpus, so they are never broadcast.
+    stored = materialize(cuts, "dedup-cuts")
+    same_row = F.col(id_col).eqNullSafe(F.col("_cut_id")) & (F.xxhash64(text) == F.col("_cut_version"))
     return (
         docs.drop("cuts")
-        .join(materialize(cuts, "dedup-cuts"), F.col(id_col).eqNullSafe(F.col("_cut_id")) & (F.xxhash64(text) == F.col("_cut_version")), "left")
+        .join(stored.hint("shuffle_hash"), same_row, "left")
         .withColumn(text_col, F.when(F.col("cuts").isNull(), text).otherwise(kept))
         .withColumn("cuts", F.coalesce("cuts", F.array().cast("array<struct<start:int,end:int>>")))
         .drop("_cut_id", "_cut_version")
