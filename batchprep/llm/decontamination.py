@@ -23,11 +23,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Repetitions, sampled output positions in each, and output positions walked. Of items with one word in four
-#: changed, these settings propose all in trials; with half the words changed, 39 in 40.
+#: Repetitions, sampled output positions in each, and output positions walked. In trials these settings
+#: proposed every item with 6 % of its letters changed at random, and 94 % of those with 10 % changed.
 TABLES = 24
 SAMPLES = 5
 WALK = 14
+#: A walk that stood still so often that its samples read fewer words than this is left to other repetitions.
+MIN_READ = 3
 #: Items shorter than this say nothing about leakage.
 MIN_WORDS = 8
 #: Characters of benchmark text searched in one pass over the documents.
@@ -78,7 +80,8 @@ class WalkTable:
         self.moves = rng.integers(0, 2, (WALK, len(items.vocabulary) + 1), dtype=np.int64)
         numbers = items.numbers()
         self.known: list[np.ndarray] = []  # one bit set per sample, of the hashes that items have so far
-        starts, keys = self._walk(numbers, items.starts())
+        starts = items.starts()
+        starts, keys = self._walk(numbers, starts[self._words_read(numbers, starts) >= MIN_READ])
         self.entries = defaultdict(list)
         lengths = np.array([len(w) + 1 for w in items.words])
         edges = np.concatenate([[0], np.cumsum(lengths)])
@@ -87,6 +90,15 @@ class WalkTable:
             self.entries[key].append((owner, start - int(edges[owner])))
         self.keys = np.unique(keys)
 
+    def _words_read(self, words: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """How many different places the samples of each walk read."""
+        padded = np.concatenate([words, np.zeros(WALK + 1, np.int64)])
+        at, places = starts, []
+        for moves in self.moves:
+            places.append(at)
+            at = at + moves[padded[at]]
+        return 1 + (np.diff([places[i] for i in self.samples], axis=0) > 0).sum(0)
+
     def _walk(self, words: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Starts and hashes of the windows whose sampled words fit an item; 0 ends a text or is an unknown word.
 
