@@ -30,6 +30,8 @@ SAMPLES = 5
 WALK = 14
 #: A walk that stood still so often that its samples read fewer words than this is left to other repetitions.
 MIN_READ = 3
+#: Size of the filters that drop windows early; a wrong hit only costs a later look-up.
+FILTER_BITS = 16
 #: Items shorter than this say nothing about leakage.
 MIN_WORDS = 8
 #: Characters of benchmark text searched in one pass over the documents.
@@ -114,9 +116,9 @@ class WalkTable:
                 keys = (keys ^ symbol.astype(np.uint64)) * _MIX
                 keys ^= keys >> np.uint64(29)
                 alive = symbol > 0
-                slots = (keys >> np.uint64(44)).astype(np.int64)
+                slots = (keys >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
                 if not recorded:
-                    filled = np.zeros(1 << 20, bool)
+                    filled = np.zeros(1 << FILTER_BITS, bool)
                     filled[slots[alive]] = True
                     self.known.append(filled)
                 else:
