@@ -72,6 +72,7 @@ def format_trees(messages: DataFrame, branches: int = 1) -> DataFrame:
     ``rank``, ``n_turns``, ``formatted`` and ``loss_spans`` (code points, end
     exclusive, over escaped assistant texts). Null roles and texts count as empty.
     """
+    messages = materialize(messages.select("tree_id", "message_id", "parent_id", "role", "text", "score"), "chat-messages")
     paths = root_paths(messages)
     scores = messages.select("tree_id", "message_id", F.coalesce("score", F.lit(0.0)).alias("score"))
     ranked = paths.join(scores, ["tree_id", "message_id"]).groupBy("tree_id", "leaf").agg(
