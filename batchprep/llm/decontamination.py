@@ -23,6 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from batchprep.llm.common import small_batches
+
 #: Repetitions, sampled output positions in each, and output positions walked. In trials these settings
 #: proposed every item with 6 % of its letters changed at random, and 94 % of those with 10 % changed.
 TABLES = 24
@@ -224,7 +226,7 @@ def _search(docs: DataFrame, items: Items, max_share: float, schema: str) -> Dat
     item_ids = pa.array(items.ids)
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, 1024):
             rows = list(find_items(batch.column(1).to_pylist(), items, tables, max_share))
             doc, item, first, distance = zip(*rows) if rows else ([], [], [], [])
             yield pa.RecordBatch.from_arrays(

@@ -15,14 +15,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batchprep.llm import ppm
-from batchprep.llm.common import materialize
+from batchprep.llm.common import materialize, small_batches
 
 #: The model keeps at most this many n-grams per context length: those seen most often.
 MAX_NGRAMS = 1 << 20
 #: At most this many words, the most frequent ones, are looked up on the spot; others are joined.
-MAX_FREQUENT_WORDS = 1 << 18
+MAX_FREQUENT_WORDS = 1 << 16
 #: Distinct words, and bytes of text, that a task gathers before it passes their counts on.
-FLUSH_WORDS, FLUSH_BYTES = 1 << 20, 1 << 23
+FLUSH_WORDS, FLUSH_BYTES = 1 << 18, 1 << 21
 SMOOTHING = 0.1
 END = b""
 
@@ -122,7 +122,7 @@ def score_texts(docs: DataFrame, is_training: Column, id_col: str = "doc_id", te
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         logs = {word: float(np.log10(n + SMOOTHING)) for word, n in frequent.items()}
         rare_type = pa.list_(pa.struct([("word", pa.binary()), ("times", pa.int64())]))
-        for batch in batches:
+        for batch in small_batches(batches):
             split = [words_of(text) for text in batch.column(3).to_pylist()]
             tokens, known, sums, rare = [], [], [], []
             for words in split:

@@ -16,7 +16,7 @@ END = b"\n"
 #: Count that every symbol of a context gives to the escape.
 ESCAPE = 0.5
 #: Bytes handled at a time, so memory does not grow with the text.
-SLICE = 1 << 20
+SLICE = 1 << 18
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
