@@ -61,10 +61,15 @@ def quality_selection(spark: SparkSession, path: str) -> DataFrame:
     return chosen.select("doc_id", "log_weight", "gumbel_key", "selected")
 
 
-def select_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` with the classifier's columns; documents labelled good are its target."""
+def select_quality(docs: DataFrame, labels: DataFrame, max_labelled: int = 200_000) -> DataFrame:
+    """``docs`` with the classifier's columns; documents labelled good are its target.
+
+    At most about ``max_labelled`` labels are used, drawn by hash, which bounds what is broadcast.
+    """
     good = labels.where("quality = 1").select(F.col("doc_id").alias("_good_id")).distinct()
-    marked = docs.join(good, docs["doc_id"] == F.col("_good_id"), "left")
+    share = min(1.0, max_labelled / max(1, good.count()))
+    drawn = good.where(F.pmod(F.xxhash64("_good_id"), F.lit(1_000_000)) < int(1_000_000 * share))
+    marked = docs.join(F.broadcast(drawn), docs["doc_id"] == F.col("_good_id"), "left")
     return quality.importance_resample(marked, F.col("_good_id").isNotNull()).drop("_good_id")
 
 
