@@ -8,23 +8,16 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
-from pyspark.storagelevel import StorageLevel
 
 from ..functions.text import as_text
 from .aggregates import LABEL_CANDIDATES, pick_label
 
 
-# Most ids sent to every scan task: about 8 MB of keys, a few tens of MB once
-# hashed, far below Spark's broadcast size limit.
-BROADCAST_IDS_UP_TO = 1_000_000
-
-
 def duplicate_report(
     df: DataFrame,
     key: str = "tx_id",
     folder: str = "batch_date",
     amount: str = "amount",
-    broadcast_ids_up_to: int = BROADCAST_IDS_UP_TO,
 ) -> DataFrame:
     """Ids on two or more rows, telling exact copies from re-deliveries and corrections.
 
@@ -32,24 +25,13 @@ def duplicate_report(
     columns (nulls equal, arrays compared as ordered lists); ``n_folders``
     distinct folders; ``n_amounts`` distinct amounts, null counting as a value.
 
-    Plan: (1) ids with two or more rows, from a shuffle of the key column alone
-    with map-side counting; their number is measured first. (2) When it is at
-    most ``broadcast_ids_up_to``, only rows of those ids go on, through a
-    broadcast semi join that keeps the scan's partitioning; otherwise every row
-    goes on. (3) Group by every column, which collapses exact copies on each
-    task before the shuffle and spreads even a hot id over many tasks because
-    the hash covers the whole row. (4) Group the distinct rows by id.
+    Rows are grouped by every column first, which collapses exact copies on each
+    task before the shuffle and spreads even a hot id over many tasks because the
+    hash covers the whole row; the distinct rows are then grouped by id. The plan is
+    the same at every size.
     """
     cols = df.columns
-    ids = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).select(key)
-    # Kept for the join below; deterministic, so a lost block is recomputed.
-    ids = ids.persist(StorageLevel.MEMORY_AND_DISK)
-    if ids.count() <= broadcast_ids_up_to:
-        rows = df.join(F.broadcast(ids), key, "left_semi")
-    else:
-        ids.unpersist()
-        rows = df
-    distinct_rows = rows.groupBy(*[F.col(c) for c in cols]).agg(F.count(F.lit(1)).alias("_copies"))
+    distinct_rows = df.groupBy(*[F.col(c) for c in cols]).agg(F.count(F.lit(1)).alias("_copies"))
     per_id = distinct_rows.groupBy(key).agg(
         F.sum("_copies").alias("n_rows"),
         F.count(F.lit(1)).alias("n_distinct"),

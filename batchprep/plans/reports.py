@@ -236,7 +236,7 @@ def bank_sampled_fraud_rate(spark: SparkSession, lake_dir: str, fraction: float
     Reads the label and folder columns only; the sample is drawn on each task
     before the aggregate, so the shuffle carries one partial row per folder.
     """
-    kept = sampling.random_sample(read_table(spark, lake_dir, BANK).select("batch_date", "tx_fraud"), fraction, seed)
+    kept = sampling.random_sample(read_table(spark, lake_dir, BANK), fraction, seed).select("batch_date", "tx_fraud")
     return (
         kept.where(F.col("tx_fraud").isNotNull())
         .groupBy("batch_date")

@@ -10,24 +10,38 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from urllib.parse import unquote, urlsplit
 
-from ..functions.paths import under
+from pyspark.sql import DataFrame
 
 
 class OutputHoldsInputError(ValueError):
     """An overwrite would delete files that the same write reads."""
 
 
+def _location(uri: str) -> tuple[str, str, str]:
+    """Scheme, bucket or host, and decoded path of a qualified URI."""
+    parts = urlsplit(uri)
+    return parts.scheme, parts.netloc, unquote(parts.path).rstrip("/") + "/"
+
+
 def check_not_input(df: DataFrame, path: str) -> None:
     """Raise when ``path`` holds any file ``df`` reads.
 
-    ``inputFiles()`` is the file list Spark already planned for the scan; a
-    cached DataFrame reports none, so call this on the plan before caching.
+    The output is resolved by its own file system, so relative paths, ``..``,
+    spaces and other letters are compared as the write would see them. The inputs
+    are the files Spark planned for the scan, fetched in one call; a cached
+    DataFrame reports none, so call this on the plan before caching.
     """
-    clash = [f for f in df.inputFiles() if under(f, path)]
-    if clash:
-        raise OutputHoldsInputError(f"refusing to overwrite {path}: it holds input file {clash[0]}")
+    spark = df.sparkSession
+    jvm = spark.sparkContext._jvm
+    output = jvm.org.apache.hadoop.fs.Path(path)
+    output = output.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(output)
+    scheme, host, folder = _location(output.toUri().toString())
+    files = jvm.org.apache.hadoop.util.StringUtils.join("\n", df._jdf.inputFiles())
+    for file in files.split("\n"):
+        if _location(file)[:2] == (scheme, host) and _location(file)[2].startswith(folder):
+            raise OutputHoldsInputError(f"refusing to overwrite {path}: it holds input file {file}")
 
 
 def write_parquet(

@@ -194,13 +194,15 @@ def test_operator_plans_stay_in_the_jvm(spark):
         assert not any(node in text for node in PYTHON_NODES), text
 
 
-def test_duplicate_report_same_without_broadcast(spark):
-    feed = _feed(spark, ROWS)
-    small = sorted(map(tuple, quality.duplicate_report(feed).collect()))
-    large = sorted(map(tuple, quality.duplicate_report(feed, broadcast_ids_up_to=0).collect()))
-    assert small == large
-    assert "BroadcastHashJoin" not in plan_text(quality.duplicate_report(feed, broadcast_ids_up_to=0))
-    assert "BroadcastHashJoin LeftSemi" in plan_text(quality.duplicate_report(feed))
+def test_sample_does_not_depend_on_scan_splits(spark, scratch):
+    path = f"{scratch}/rows"
+    spark.range(200_000).repartition(2).write.option("parquet.block.size", 65_536).parquet(path)
+    draws = []
+    for size in ("128m", "100k"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        draws.append(sorted(r.id for r in sampling.random_sample(spark.read.parquet(path), 0.01).collect()))
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert draws[0] == draws[1] and 1500 < len(draws[0]) < 2500
 
 
 def test_latest_rows_keeps_the_latest_delivery(spark):

@@ -106,7 +106,7 @@ def test_count_reads_no_column_and_filters_reach_the_scan(spark):
     assert "ReadSchema: struct<>" in plan
     day = spark.read.parquet(f"{d}/partner_transactions.parquet").where(F.col("batch_date") == "2024-03-01")
     assert "EqualTo(batch_date,2024-03-01)" in plan_text(day)
-    assert "ReadSchema: struct<batch_date:string,tx_fraud:int>" in plan_text(R.bank_sampled_fraud_rate(spark, d))
+    assert "ReadSchema: struct<batch_date:string,tx_fraud:int,_tmp_metadata_row_index:bigint>" in plan_text(R.bank_sampled_fraud_rate(spark, d))
     for fn, _ in WITH_SQL[:14]:
         assert not any(node in plan_text(fn(spark, d)) for node in PYTHON_NODES), fn.__name__
 

@@ -107,6 +107,17 @@ def test_overwrite_replaces_and_refuses_own_input(spark, scratch):
     assert spark.read.parquet(out).count() == 3
 
 
+@pytest.mark.parametrize("spelling", ["{0}", "{0}/", "{0}/../{1}", "file://{0}", "relative"])
+@pytest.mark.parametrize("name", ["plain", "my dir", "données"])
+def test_overwrite_guard_sees_through_spellings(spark, scratch, name, spelling):
+    folder = os.path.join(scratch, name)
+    write_parquet(spark.range(4), folder)
+    path = os.path.relpath(folder) if spelling == "relative" else spelling.format(folder, name)
+    with pytest.raises(OutputHoldsInputError):
+        write_parquet(spark.read.parquet(folder).limit(1), path)
+    assert spark.read.parquet(folder).count() == 4
+
+
 def test_create_only_keeps_old_rows(spark, scratch):
     out = os.path.join(scratch, "out")
     write_parquet(spark.range(5), out, mode="errorifexists")
