@@ -3,73 +3,21 @@
 The drop-folder job reads files with Spark's CSV reader, schema ``field INT``
 and ``#`` comments. This module states the same rule for a table of raw lines
 (file, line number, text), so that lines giving no usable integer can be kept
-apart with their position:
-
-* an empty line, a line of only spaces, or one starting with ``#`` gives no row;
-* any other line gives one value, its first comma-separated field with double
-  quotes removed (a quoted field may hold commas; see :func:`first_field`);
-* the value is a 32-bit integer when the field is an optional sign followed by
-  decimal digits of any script, and in range; otherwise it is null.
-  Nothing is trimmed.
+apart with their position.
 """
 
 from __future__ import annotations
 
-import sys
-import unicodedata
-from functools import lru_cache
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-@lru_cache(maxsize=1)
-def _unicode_digits() -> tuple[str, str]:
-    """Every non-ASCII decimal digit and its ASCII value, built from Unicode data."""
-    src, dst = [], []
-    for cp in range(0x80, sys.maxunicode + 1):
-        ch = chr(cp)
-        if unicodedata.category(ch) == "Nd":
-            src.append(ch)
-            dst.append(str(unicodedata.digit(ch)))
-    return "".join(src), "".join(dst)
-
-
 def gives_row(line: Column | str) -> Column:
-    """True when the CSV reader turns the line into a row."""
+    """True when the CSV reader turns the line into a row: not empty, all spaces or a comment."""
     s = F.col(line) if isinstance(line, str) else line
     return ~((s == "") | s.rlike("^ +$") | s.startswith("#"))
 
 
-# A field opening with a double quote, as Spark's CSV reader parses it (escape
-# character backslash): closed and followed only by spaces up to the next comma
-# or the end; or never closed, running to the end of the line.
-QUOTED_CLOSED = r'^"((?:[^"\\]|\\.)*)" *(?:,|$)'
-QUOTED_OPEN = r'^"((?:[^"\\]|\\.)*)$'
-
-
-def first_field(line: Column | str) -> Column:
-    """The first comma-separated field with its double quotes removed.
-
-    A closed quoted field may hold commas; an unclosed one runs to the end of
-    the line. A quote followed by other text before the comma leaves the
-    field as written, quotes included, which never reads as an integer.
-    """
-    s = F.col(line) if isinstance(line, str) else line
-
-    def unescape(c: Column) -> Column:
-        return F.regexp_replace(c, r"\\(.)", "$1")
-
-    return (
-        F.when(s.rlike(QUOTED_CLOSED), unescape(F.regexp_extract(s, QUOTED_CLOSED, 1)))
-        .when(s.rlike(QUOTED_OPEN), unescape(F.regexp_extract(s, QUOTED_OPEN, 1)))
-        .otherwise(F.substring_index(s, ",", 1))
-    )
-
-
 def field_int(line: Column | str) -> Column:
     """The INT value of the line's first field, or null when it is not one."""
-    field = first_field(line)
-    src, dst = _unicode_digits()
-    ascii_field = F.translate(field, src, dst)
-    return F.when(field.rlike(r"^[+-]?\p{Nd}+$"), ascii_field.try_cast("int"))
+    return F.from_csv(line, "field INT")["field"]

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -148,18 +148,17 @@ def latest_rows(df: DataFrame, key: str = "tx_id", order: Sequence[str] = ("batc
 
     Re-deliveries and corrections land in later folders, so the latest folder
     wins. Remaining ties fall to the other columns in stored order, each ranked
-    as (present, value) so nulls rank lowest; exact copies are equal anyway, so
-    the choice is repeatable. One aggregate with ``max_by``: each task keeps one
-    candidate per key before the shuffle, so repeats and a hot key collapse early.
+    with nulls lowest; exact copies are equal anyway, so the choice is repeatable.
+    Keeping only the first row number lets each task drop all but one candidate per
+    key before the shuffle, so repeats and a hot key collapse early.
     """
     rest = [c for c in df.columns if c != key and c not in order]
-    parts = []
+    ranks = []
     for c in (*order, *rest):
         value = F.array_join(F.col(c), "\u001f") if isinstance(df.schema[c].dataType, ArrayType) else F.col(c)
-        parts += [F.col(c).isNotNull().alias(f"{c}_present"), value.alias(f"{c}_value")]
-    row = F.struct(*[F.col(c) for c in df.columns])
-    picked = df.groupBy(key).agg(F.max_by(row, F.struct(*parts)).alias("_row"))
-    return picked.select("_row.*")
+        ranks.append(value.desc_nulls_last())
+    place = F.row_number().over(Window.partitionBy(key).orderBy(*ranks))
+    return df.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 
 def clean_partner_rows(df: DataFrame, key: str = "tx_id", label: str = "fraud_tx") -> DataFrame:

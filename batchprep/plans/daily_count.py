@@ -21,7 +21,7 @@ from ..functions.paths import date_of_path
 from ..operators.aggregates import count_if_any
 from ..operators.inventory import STATUS_EMPTY, STATUS_MISSING, STATUS_OK
 from ..sinks.parquet import write_parquet
-from ..sources.parquet import COUNT_SCHEMA, dates_glob, scan_date, scan_parquet
+from ..sources.parquet import COUNT_SCHEMA, dates_glob, folder_exists, scan_date, scan_parquet
 
 RESULT_SCHEMA = StructType([StructField("result", LongType(), True)])
 DATE_RESULT_SCHEMA = StructType(
@@ -60,24 +60,17 @@ def daily_row_count(
     return spark.read.schema(RESULT_SCHEMA).parquet(output_path)
 
 
-def counts_by_date(spark: SparkSession, base: str, days: Iterable[object]) -> tuple[DataFrame | None, set[str]]:
-    """One scan over the requested folders: rows per folder and the folders seen.
-
-    Returns ``(counts, folders)``: ``counts`` has ``batch_date, n_rows`` for
-    folders with rows (``None`` if no folder exists) and ``folders`` the dates
-    whose folder holds at least one part file, zero-row files included.
-    """
+def counts_by_date(spark: SparkSession, base: str, days: Iterable[object]) -> DataFrame | None:
+    """``batch_date, n_rows`` of the requested folders with rows, in one scan; ``None`` if no folder exists."""
     try:
         scan = scan_parquet(spark, dates_glob(base, days), schema=COUNT_SCHEMA)
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc):
-            return None, set()
+            return None
         raise
-    folders = {f.rstrip("/").rsplit("/", 2)[-2] for f in scan.inputFiles()}
-    counts = scan.groupBy(date_of_path(F.col("_metadata.file_path")).alias("batch_date")).agg(
+    return scan.groupBy(date_of_path(F.col("_metadata.file_path")).alias("batch_date")).agg(
         F.count(F.lit(1)).alias("n_rows")
     )
-    return counts, folders
 
 
 def row_counts_by_date(
@@ -91,17 +84,18 @@ def row_counts_by_date(
     """Row count and status for each requested day, scanning all folders at once.
 
     ``listed`` (a ``batch_date`` column) names the folders that exist, e.g. from
-    an object-store inventory; without it, a folder exists when it holds a part
-    file. A date asked twice gives one row; a missing date does not stop the
+    an object-store inventory; without it, each requested folder is looked up and
+    exists when it holds any object. A date asked twice gives one row; a missing date does not stop the
     others. With ``output_for``, each ``ok`` or ``empty`` date also gets its own
     one-day result written to ``output_for(day)`` (nothing for missing dates),
     several small writes at a time.
     """
     wanted = sorted({iso_day(d) for d in days})
     requested = literal_table(spark, [(d,) for d in wanted], "batch_date STRING")
-    counts, folders = counts_by_date(spark, base, wanted)
+    counts = counts_by_date(spark, base, wanted)
     if listed is None:
-        listed = literal_table(spark, [(d,) for d in sorted(folders)], "batch_date STRING")
+        folders = [(d,) for d in wanted if folder_exists(spark, f"{base.rstrip('/')}/{d}")]
+        listed = literal_table(spark, folders, "batch_date STRING")
     if counts is None:
         counts = literal_table(spark, [], "batch_date STRING, n_rows BIGINT")
     flagged = listed.select("batch_date").distinct().select("batch_date", F.lit(True).alias("_listed"))

@@ -271,12 +271,12 @@ def partner_pinned_sample(spark: SparkSession, lake_dir: str, output_path: str |
     path = output_path or work_dir(spark, "pinned-sample")
     feed = read_table(spark, lake_dir, PARTNER)
     check_not_input(feed, path)
-    with sampling.pinned_sample(feed, n) as sample:
-        counted = sample.count()
-        write_parquet(sample, path, mode="overwrite", guard_inputs=False)
-        shown = sampling.preview(sample, n)
-        if shown.count() != counted:
-            raise RuntimeError("preview and count disagree on the pinned sample")
+    sample = sampling.pinned_sample(feed, n)
+    counted = sample.count()
+    write_parquet(sample, path, mode="overwrite", guard_inputs=False)
+    shown = sampling.preview(sample, n)
+    if shown.count() != counted:
+        raise RuntimeError("preview and count disagree on the pinned sample")
     return spark.read.schema(feed.schema).parquet(path)
 
 

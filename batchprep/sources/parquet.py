@@ -43,6 +43,17 @@ def scan_parquet(
     return _reader(spark, schema, part_files_only).load(list(paths))
 
 
+def folder_exists(spark: SparkSession, folder: str) -> bool:
+    """Whether ``folder`` holds any object, markers and hidden files included.
+
+    Object stores know no empty folders, so one without objects does not exist.
+    """
+    context = spark.sparkContext
+    path = context._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(context._jsc.hadoopConfiguration())
+    return files.exists(path) and len(files.listStatus(path)) > 0
+
+
 def scan_date(
     spark: SparkSession,
     base: str,
@@ -51,11 +62,20 @@ def scan_date(
 ) -> DataFrame:
     """Read only the folder of one day.
 
-    The day is checked as an ISO date before any path is built. A missing folder
-    raises ``PATH_NOT_FOUND``; a folder holding only zero-row files gives an
-    empty DataFrame with the files' schema.
+    The day is checked as an ISO date before any path is built. A folder that is
+    missing or holds no object raises ``PATH_NOT_FOUND``. One with only zero-row
+    files gives no rows; one with only markers too, with the schema of the feed's
+    other folders.
     """
-    return scan_parquet(spark, f"{base.rstrip('/')}/{iso_day(day)}", schema=schema)
+    folder = f"{base.rstrip('/')}/{iso_day(day)}"
+    if not folder_exists(spark, folder):
+        raise AnalysisException(f"[PATH_NOT_FOUND] Path does not exist: {folder}")
+    try:
+        return scan_parquet(spark, folder, schema=schema)
+    except AnalysisException as exc:
+        if "UNABLE_TO_INFER_SCHEMA" not in str(exc):
+            raise
+        return scan_parquet(spark, folder, schema=scan_parquet(spark, f"{base.rstrip('/')}/*").schema)
 
 
 def dates_glob(base: str, days: Iterable[object]) -> str:

@@ -14,7 +14,7 @@ from batchprep.functions.paths import Bucket
 from batchprep.plans import csv_total as csvjobs
 from batchprep.plans import daily_count, extract, rewrite, scheduled
 from batchprep.sinks import OutputHoldsInputError
-from batchprep.sources import scan_csv
+from batchprep.sources import scan_csv, scan_date
 from tests.layout import bank_layout, csv_drop_folder, feed_rows, write_day
 
 T = dt.datetime
@@ -69,7 +69,13 @@ def test_daily_row_count_outcomes(spark, scratch):
     assert daily_count.daily_row_count(spark, base, "2020-01-19", b.count_output("2020-01-19")).collect() == [(8,)]
     empty = daily_count.daily_row_count(spark, base, "2020-04-18", b.count_output("2020-04-18"))
     assert empty.count() == 0 and empty.dtypes == [("result", "bigint")]
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        daily_count.daily_row_count(spark, base, "2020-05-18", b.count_output("2020-05-18"))
+    assert not os.path.exists(b.count_output("2020-05-18"))
+    open(os.path.join(base, "2020-05-18", "_SUCCESS"), "w").close()
     assert daily_count.daily_row_count(spark, base, "2020-05-18", b.count_output("2020-05-18")).count() == 0
+    assert scan_date(spark, base, "2020-05-18").columns == scan_date(spark, base, "2020-01-19").columns
+    assert daily_count.row_counts_by_date(spark, base, ["2020-05-18"]).first().status == "empty"
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         daily_count.daily_row_count(spark, base, "2020-06-17", b.count_output("2020-06-17"))
     assert not os.path.exists(b.count_output("2020-06-17"))
@@ -113,6 +119,8 @@ def test_extract_sample(spark, scratch):
     assert report.sample.schema == file_rows.schema
     assert report.sample.exceptAll(file_rows).count() == 0
     assert report.file_rows.first().file_rows == file_rows.count()
+    assert spark.read.parquet(os.path.join(scratch, "sample_file_rows")).first().file_rows == file_rows.count()
+    assert spark.read.parquet(os.path.join(scratch, "sample_schema")).count() == len(file_rows.columns)
     assert [r.column_name for r in report.schema.collect()][:2] == ["tx_id", "tx_ts"]
     with pytest.raises(OutputHoldsInputError):
         extract.extract_sample(spark, folder, folder)
@@ -140,7 +148,7 @@ def test_sample_per_date_extract(spark, scratch):
     per_file = sample.groupBy("batch_date").count().collect()
     assert {r.batch_date: r["count"] for r in per_file} == {"2020-01-19": 2, "2020-02-18": 2}
     assert sample.exceptAll(spark.read.parquet(*firsts)).count() == 0
-    assert len(file_rows.collect()) == 3
+    assert len(file_rows.collect()) == 3 == spark.read.parquet(os.path.join(scratch, "samples_file_rows")).count()
 
 
 def test_single_task_capped_write(spark, scratch):

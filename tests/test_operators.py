@@ -102,9 +102,9 @@ def test_head_is_sub_multiset(spark):
 
 def test_pinned_sample_gives_same_rows_twice(spark):
     feed = spark.range(0, 10_000, numPartitions=8).withColumn("r", F.rand())
-    with sampling.pinned_sample(feed, 5) as s:
-        first = sorted(s.collect())
-        assert sorted(s.collect()) == first and s.count() == 5
+    s = sampling.pinned_sample(feed, 5)
+    first = sorted(s.collect())
+    assert sorted(s.collect()) == first and s.count() == 5 and s.schema == feed.schema
 
 
 def test_preview_cuts_cells(spark):

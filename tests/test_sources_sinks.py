@@ -51,7 +51,8 @@ def test_date_scans(spark, scratch):
     base = os.path.join(scratch, "data", "input")
     assert scan_date(spark, base, "2020-01-19").count() == 8
     assert scan_date(spark, base, "2020-04-18").count() == 0
-    assert scan_date(spark, base, "2020-05-18", schema=COUNT_SCHEMA).count() == 0
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        scan_date(spark, base, "2020-05-18", schema=COUNT_SCHEMA)
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         scan_date(spark, base, "2020-06-17").count()
     with pytest.raises(ValueError):
@@ -136,7 +137,7 @@ def test_row_cap_per_file(spark, scratch):
     assert len(glob.glob(os.path.join(out, "part-*"))) == 3
 
 
-def test_folder_without_files_cannot_infer_a_schema(spark, scratch):
+def test_folder_without_objects_does_not_exist(spark, scratch):
     bank_layout(spark, scratch)
-    with pytest.raises(AnalysisException, match="UNABLE_TO_INFER_SCHEMA"):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         scan_date(spark, os.path.join(scratch, "data", "input"), "2020-05-18").count()
