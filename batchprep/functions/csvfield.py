@@ -13,11 +13,16 @@ from pyspark.sql import functions as F
 
 
 def gives_row(line: Column | str) -> Column:
-    """True when the CSV reader turns the line into a row: not empty, all spaces or a comment."""
+    """True when the CSV reader turns the line into a row: not a comment, and more than blanks."""
     s = F.col(line) if isinstance(line, str) else line
-    return ~((s == "") | s.rlike("^ +$") | s.startswith("#"))
+    return ~(s.rlike(r"^[\x00-\x20]*$") | s.startswith("#"))
 
 
 def field_int(line: Column | str) -> Column:
     """The INT value of the line's first field, or null when it is not one."""
     return F.from_csv(line, "field INT")["field"]
+
+
+def is_malformed(line: Column | str) -> Column:
+    """True when the CSV reader calls the line malformed: several fields, or one that is no integer."""
+    return F.from_csv(line, "field INT, _bad STRING", {"columnNameOfCorruptRecord": "_bad"})["_bad"].isNotNull()
