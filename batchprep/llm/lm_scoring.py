@@ -2,6 +2,9 @@
 
 Two models are counted over all training documents: a byte model that predicts by
 partial matching (:mod:`batchprep.llm.ppm`) and, as a baseline, word frequencies.
+
+Both keep every count. The most frequent n-grams and words are looked up while
+texts are read; the others are joined with the stored counts.
 """
 
 from __future__ import annotations
@@ -11,16 +14,18 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from batchprep.llm import ppm
-from batchprep.llm.common import materialize, small_batches
+from batchprep.llm.common import join_lookup, materialize, small_batches
 
-#: The model keeps at most this many n-grams per context length: those seen most often.
+#: At most so many n-grams and words, the most frequent ones, are looked up on the spot; others are joined.
 MAX_NGRAMS = 1 << 20
-#: At most this many words, the most frequent ones, are looked up on the spot; others are joined.
 MAX_FREQUENT_WORDS = 1 << 16
+#: N-grams of the stored counts that a task turns into a model at a time.
+GROUP_NGRAMS = 1 << 19
 #: Distinct words, and bytes of text, that a task gathers before it passes their counts on.
 FLUSH_WORDS, FLUSH_BYTES = 1 << 18, 1 << 21
 SMOOTHING = 0.1
@@ -78,21 +83,60 @@ def least_count(counts: DataFrame, limit: int) -> int:
     return 1 << power
 
 
-def fit_byte_model(texts: DataFrame) -> ppm.Model:
-    """Byte model over the single text column of ``texts``; rare n-grams beyond the model's size are left out."""
-    counts = materialize(
-        texts.mapInArrow(_count_ngrams, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")), "lm-ngrams"
+def count_ngrams(texts: DataFrame) -> DataFrame:
+    """How often every n-gram (``code``, ``n``) stands in the single text column of ``texts``."""
+    counted = texts.mapInArrow(_count_ngrams, "code long, n long")
+    return materialize(counted.groupBy("code").agg(F.sum("n").alias("n")), "lm-ngrams")
+
+
+def frequent_ngrams(counts: DataFrame) -> ppm.Frequent:
+    """Scores of the most frequent n-grams of ``counts``, at most ``MAX_NGRAMS``."""
+    total = F.sum("n").over(Window.partitionBy(F.shiftright("code", 8)))
+    kept = counts.withColumn("total", total).where(F.col("n") >= least_count(counts, MAX_NGRAMS)).toArrow()
+    codes, n, total = (kept[name].to_numpy() for name in ("code", "n", "total"))
+    return ppm.Frequent(codes.astype(np.uint64), np.log10((n - ppm.ESCAPE) / total))
+
+
+def score_ngrams(wanted: DataFrame, counts: DataFrame) -> DataFrame:
+    """``wanted`` (distinct ``code``, ``times``) with the ``score`` of each n-gram under the model of all ``counts``."""
+    short = F.col("code").bitwiseAND(F.lit(ppm.suffix_mask(ppm.SHARED - 1)))
+    ends = counts.groupBy(short.alias("code")).agg(F.sum("n").alias("n")).toArrow()
+    codes, n = ends["code"].to_numpy().astype(np.uint64), ends["n"].to_numpy()
+    shared = ppm.Model([ppm.shorten(codes, n, order) for order in range(ppm.SHARED)]).levels
+
+    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Score a partition sorted by context end; one group may continue in the next batch."""
+
+        def search(rows: pa.Table) -> pa.RecordBatch:
+            codes, n = rows["code"].to_numpy().astype(np.uint64), rows["n"].to_numpy()
+            seen, asked = n > 0, rows.filter(pc.greater(rows["times"], 0))
+            tables = [ppm.shorten(codes[seen], n[seen], order) for order in range(ppm.SHARED, ppm.ORDER + 1)]
+            scores = ppm.Model(tables, shared).score(asked["code"].to_numpy().astype(np.uint64))
+            return pa.RecordBatch.from_arrays(
+                [asked["code"].combine_chunks(), asked["times"].combine_chunks(), pa.array(scores)], ["code", "times", "score"]
+            )
+
+        waiting, size = [], 0
+        for batch in batches:
+            waiting.append(batch)
+            size += batch.num_rows
+            if size >= GROUP_NGRAMS:
+                rows = pa.Table.from_batches(waiting)
+                groups = rows["group"].to_numpy()
+                cut = int(np.searchsorted(groups, groups[-1]))
+                if cut:
+                    yield search(rows.slice(0, cut))
+                waiting, size = rows.slice(cut).to_batches(), 0
+        if waiting:
+            yield search(pa.Table.from_batches(waiting))
+
+    none = F.lit(0).cast("long")
+    group = F.shiftright("code", 8).bitwiseAND(F.lit(ppm.suffix_mask(ppm.SHARED - 1)))
+    rows = counts.select("code", "n", none.alias("times")).unionByName(wanted.select("code", none.alias("n"), "times"))
+    return (
+        rows.withColumn("group", group).repartition("group").sortWithinPartitions("group")
+        .mapInArrow(score, "code long, times long, score double")
     )
-    tables, floor = [], None
-    for order in reversed(range(ppm.ORDER + 1)):
-        if order < ppm.ORDER:
-            shorter = F.col("code").bitwiseAND(F.lit(ppm.suffix_mask(order)))
-            counts = materialize(counts.groupBy(shorter.alias("code")).agg(F.sum("n").alias("n")), "lm-ngrams")
-        # Shorter contexts keep every symbol that a longer one keeps.
-        floor = min(least_count(counts, MAX_NGRAMS), floor or 1 << 62)
-        kept = counts.where(F.col("n") >= floor).toArrow()
-        tables.append((kept["code"].to_numpy().astype(np.uint64), kept["n"].to_numpy()))
-    return ppm.Model(tables[::-1])
 
 
 def score_texts(docs: DataFrame, is_training: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -109,7 +153,8 @@ def score_texts(docs: DataFrame, is_training: Column, id_col: str = "doc_id", te
         F.col(text_col).alias("text"),
     )
     training = base.where("is_training").select("text")
-    model = fit_byte_model(training)
+    ngrams = count_ngrams(training)
+    known_ngrams = frequent_ngrams(ngrams)
     vocabulary = materialize(
         training.mapInArrow(_count_words, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")), "lm-words"
     )
@@ -132,34 +177,42 @@ def score_texts(docs: DataFrame, is_training: Column, id_col: str = "doc_id", te
                 known.append(len(found))
                 sums.append(sum(found))
                 rare.append([{"word": w, "times": n} for w, n in others.items()])
-            scores = model.log10_probabilities([ppm.encode(words) for words in split])
+            scores, codes, owners = known_ngrams.read([ppm.encode(words) for words in split])
+            edges = np.searchsorted(owners, np.arange(len(split) + 1))
+            codes = pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(codes.astype(np.int64)))
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:3], pa.array(tokens, pa.int64()), pa.array(known, pa.int64()),
-                 pa.array(sums, pa.float64()), pa.array(scores), pa.array(rare, rare_type)],
-                ["row", "doc_id", "is_training", "n_tokens", "known", "sum", "score", "rare"],
+                 pa.array(sums, pa.float64()), pa.array(scores), pa.array(rare, rare_type), codes],
+                ["row", "doc_id", "is_training", "n_tokens", "known", "sum", "score", "rare", "codes"],
             )
 
     scored = materialize(
         base.select(F.monotonically_increasing_id().alias("row"), "doc_id", "is_training", "text").mapInArrow(
             score,
             f"row long, doc_id {id_type}, is_training boolean, n_tokens long, known long, sum double, score double, "
-            "rare array<struct<word:binary,times:long>>",
+            "rare array<struct<word:binary,times:long>>, codes array<long>",
         ),
         "lm-scores",
     )
     seen = F.coalesce("n", F.lit(0))
-    rest = (
-        scored.select("row", F.inline("rare")).join(vocabulary.where(F.col("n") < floor), "word", "left").groupBy("row")
-        .agg(
-            F.sum(F.col("times") * F.log10(seen + SMOOTHING)).alias("rare_sum"),
-            F.sum(F.when(seen > 0, F.col("times")).otherwise(0)).alias("rare_known"),
-        )
+    rare_words = scored.select("row", F.inline("rare")).join(vocabulary.where(F.col("n") < floor), "word", "left").select(
+        "row", (F.col("times") * F.log10(seen + SMOOTHING)).alias("word_score"),
+        F.when(seen > 0, F.col("times")).otherwise(0).alias("known_words"), F.lit(0.0).alias("ngram_score"),
+    )
+    codes = scored.select("row", F.explode("codes").alias("code"))
+    wanted = codes.groupBy("code").agg(F.count(F.lit(1)).alias("times"))
+    ngram_scores = materialize(score_ngrams(wanted, ngrams), "lm-ngram-scores")
+    rare_ngrams = join_lookup(codes, ngram_scores, "code", "times").select(
+        "row", F.lit(0.0).alias("word_score"), F.lit(0).cast("long").alias("known_words"), F.col("score").alias("ngram_score")
+    )
+    rest = rare_words.unionByName(rare_ngrams).groupBy("row").agg(
+        *[F.sum(name).alias(name) for name in ("word_score", "known_words", "ngram_score")]
     )
     scale = float(np.log10(n_total + SMOOTHING * (n_words + 1)))
-    return scored.drop("rare").join(rest, "row", "left").select(
+    return scored.drop("rare", "codes").join(rest, "row", "left").select(
         "doc_id", "is_training", "n_tokens",
-        (F.col("known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
+        (F.col("known") + F.coalesce("known_words", F.lit(0))).alias("n_known"),
         F.lit(n_total).cast("long").alias("train_tokens"),
-        (F.col("sum") + F.coalesce("rare_sum", F.lit(0.0)) - F.col("n_tokens") * scale).alias("base_score"),
-        "score",
+        (F.col("sum") + F.coalesce("word_score", F.lit(0.0)) - F.col("n_tokens") * scale).alias("base_score"),
+        (F.col("score") + F.coalesce("ngram_score", F.lit(0.0))).alias("score"),
     )

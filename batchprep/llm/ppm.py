@@ -4,10 +4,16 @@ The model is a trie of byte contexts, stored as one sorted table of n-grams per
 context length. A byte is coded in the longest context that is known. If it was
 never seen there, an escape is paid, the symbols of that context are excluded, and
 the next shorter context is tried.
+
+An n-gram's score depends only on n-grams whose contexts end alike. So the long
+levels can be built for one group of context ends at a time, over short levels that
+all groups share, and give the scores of the whole trie.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import numpy as np
 
 #: Longest context in bytes.
@@ -17,6 +23,8 @@ END = b"\n"
 ESCAPE = 0.5
 #: Bytes handled at a time, so memory does not grow with the text.
 SLICE = 1 << 18
+#: Context lengths whose levels all groups of n-grams share; a group's contexts agree in as many bytes.
+SHARED = 3
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -38,6 +46,12 @@ def suffix_mask(order: int) -> int:
     return (1 << 8 * (order + 1)) - 1
 
 
+def shorten(codes: np.ndarray, counts: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct n-grams with ``order`` predecessors, and their counts, from longer ones."""
+    short, owner = np.unique(codes & np.uint64(suffix_mask(order)), return_inverse=True)
+    return short, np.bincount(owner, counts, len(short))
+
+
 class Index:
     """Positions of sorted unique keys: one hash slot each, binary search for the few that lost theirs."""
 
@@ -85,16 +99,16 @@ class Level:
 
 
 class Model:
-    """Byte model from n-gram counts per context length, shortest first."""
+    """Byte model from n-gram counts per context length, shortest first, on top of the levels ``shared``."""
 
-    def __init__(self, tables: list[tuple[np.ndarray, np.ndarray]]) -> None:
-        self.levels: list[Level] = []
-        for order, (codes, counts) in enumerate(tables):
+    def __init__(self, tables: list[tuple[np.ndarray, np.ndarray]], shared: Iterable[Level] = ()) -> None:
+        self.levels = list(shared)
+        for codes, counts in tables:
             level = Level(codes.astype(np.uint64), counts, self.levels[-1] if self.levels else None)
-            level.mask = suffix_mask(order)
+            level.mask = suffix_mask(len(self.levels))
             self.levels.append(level)
 
-    def _score(self, codes: np.ndarray) -> np.ndarray:
+    def score(self, codes: np.ndarray) -> np.ndarray:
         """log10 probability of each n-gram's last byte."""
         top = self.levels[-1]
         place = top.ngrams.find(codes)
@@ -121,13 +135,21 @@ class Model:
         scores[pending] -= np.log10(np.maximum(256 - gone_kinds, 1))
         return scores
 
-    def log10_probability(self, text: bytes) -> float:
-        """log10 probability of an encoded text."""
-        return float(self.log10_probabilities([text])[0])
 
-    def log10_probabilities(self, texts: list[bytes]) -> np.ndarray:
-        """log10 probability of every encoded text, several short ones or a slice of a long one at a time."""
+class Frequent:
+    """Known log10 probabilities of some n-grams, to be looked up while texts are read."""
+
+    def __init__(self, codes: np.ndarray, scores: np.ndarray) -> None:
+        order = np.argsort(codes)
+        self.index, self.scores = Index(codes[order]), scores[order]
+
+    def read(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Sum of the known scores of every encoded text, then all other n-grams with the texts they are in.
+
+        Several short texts, or a slice of a long one, are read at a time. The other n-grams are in text order.
+        """
         totals, group, size = np.zeros(len(texts)), [], 0
+        others, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
         for i, text in enumerate(texts):
             group.append(i)
             size += len(text)
@@ -136,11 +158,15 @@ class Model:
                 ends = np.cumsum([len(texts[j]) for j in group])
                 for start in range(ORDER, len(data), SLICE):
                     stop = min(len(data), start + SLICE)
-                    scores = self._score(ngram_codes(data[start - ORDER:stop]))
+                    codes = ngram_codes(data[start - ORDER:stop])
                     place = np.arange(start, stop)
                     owner = np.searchsorted(ends, place, "right")
                     # The context put before each text is not part of it.
                     inside = place - (ends - [len(texts[j]) for j in group])[owner] >= ORDER
-                    totals[group] += np.bincount(owner, scores * inside, len(group))
+                    found = self.index.find(codes)
+                    known, other = inside & (found >= 0), inside & (found < 0)
+                    totals[group] += np.bincount(owner[known], self.scores[found[known]], len(group))
+                    others.append(codes[other])
+                    owners.append(owner[other] + group[0])
                 group, size = [], 0
-        return totals
+        return totals, np.concatenate(others), np.concatenate(owners)

@@ -109,6 +109,13 @@ def test_language_model_learns_from_training_rows(docs, nothing):
     assert lm_scoring.score_texts(nothing, F.lit(True)).count() == 0
 
 
+def test_language_model_scores_do_not_depend_on_what_is_looked_up_on_the_spot(docs, monkeypatch):
+    want = {r.doc_id: r.score for r in lm_scoring.score_texts(docs, F.col("doc_id") % 4 > 0).collect()}
+    monkeypatch.setattr(lm_scoring, "MAX_NGRAMS", 50)
+    got = {r.doc_id: r.score for r in lm_scoring.score_texts(docs, F.col("doc_id") % 4 > 0).collect()}
+    assert got == pytest.approx(want)
+
+
 def test_mix_reaches_targets(spark, nothing):
     rows = [(i, "w " * (i % 9 + 1), f"s{i % 4}" if i % 5 else None) for i in range(4000)]
     mix = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).cache()
