@@ -104,22 +104,25 @@ def mix_sources(
     id_col: str = "doc_id",
     source_col: str = "source",
     text_col: str = "text",
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """How often each document enters a mix whose sources have given weights.
 
     Returns ``doc_id``, ``size`` (words), ``source_size``, ``target`` (words its
-    source should give) and ``copies`` (0 to ``max_repeats``), one row per row of
-    ``docs``. A null source is a source of its own. Repeated ids are taken or left
-    together. Empty texts have size 0 and come along with their hash. An empty
+    source should give) and ``copies`` (0 to ``max_repeats``), after the columns ``keep``
+    of ``docs``, one row per row of ``docs``. A null source is a source of its own.
+    Repeated ids are taken or left together; rows with a null id are drawn by their text. Empty texts have size 0 and come along with their hash. An empty
     table gives no rows.
     """
     # A prefix keeps the null source apart from every real name.
     key = F.coalesce(F.concat(F.lit("s"), F.col(source_col)), F.lit(""))
+    # The hash passes over nulls, so the text counts only where there is no id.
+    drawn_by = F.xxhash64(F.col(id_col), F.when(F.col(id_col).isNull(), F.col(text_col)))
     sized = materialize(
         docs.select(
-            F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"), key.alias("source_key"),
+            *keep, F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"), key.alias("source_key"),
             n_words(F.col(text_col)).alias("size"),
-            F.shiftrightunsigned(F.xxhash64(F.col(id_col)), 64 - LEVEL_BITS * LEVELS).alias("hash"),
+            F.shiftrightunsigned(drawn_by, 64 - LEVEL_BITS * LEVELS).alias("hash"),
         ),
         "mix-sizes",
     )
@@ -131,5 +134,5 @@ def mix_sources(
     once_more = (F.col("hash") < F.col("threshold")).cast("long")
     copies = F.least(F.col("passes") + once_more, F.lit(max_repeats)).cast("long")
     return join_lookup(sized, plan, "source_key", "n_rows").select(
-        "doc_id", "size", "source_size", "target", copies.alias("copies")
+        *keep, "doc_id", "size", "source_size", "target", copies.alias("copies")
     )

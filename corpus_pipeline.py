@@ -5,6 +5,9 @@ documents go, repeated passages are cut, one document of each near-duplicate
 group stays, documents that leak benchmark items go, and sources are mixed to
 their target weights. Every stage's result is stored, so a lost executor or a
 stopped run repeats one stage at most.
+
+Ids may be null or repeated, so the first stage numbers the rows it keeps in
+``row_key``, by which later stages tell them apart; the last one drops it.
 """
 
 from __future__ import annotations
@@ -21,8 +24,9 @@ from batchprep.sources.tables import read_table
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier selects."""
-    return select_quality(docs, read_table(spark, sf_dir, "labels")).where("selected").select(docs.columns)
+    """Documents that the quality classifier selects, each with its ``row_key``."""
+    chosen = select_quality(docs, read_table(spark, sf_dir, "labels")).where("selected")
+    return chosen.select(*docs.columns, F.monotonically_increasing_id().alias("row_key"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,23 +36,25 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of every near-duplicate group."""
-    groups = simhash.near_duplicates(docs.select("doc_id", "text"))
-    others = groups.where("doc_id <> component_id").select("doc_id")
-    return docs.join(materialize(others, "pipeline-duplicates"), "doc_id", "left_anti").select(docs.columns)
+    """The document with the smallest id of every near-duplicate group; one with a null id only if no other is there."""
+    rank = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")
+    groups = simhash.near_duplicates(docs.select(rank.alias("rank"), "text"), id_col="rank")
+    others = groups.where("doc_id <> component_id").select("doc_id.row_key")
+    return docs.join(materialize(others, "pipeline-duplicates"), "row_key", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in which no benchmark item was found."""
-    leaks = decontamination.contaminated(docs, read_table(spark, sf_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(materialize(leaks, "pipeline-leaks"), "doc_id", "left_anti").select(docs.columns)
+    found = decontamination.contaminated(docs, read_table(spark, sf_dir, "benchmark"), id_col="row_key")
+    leaks = found.select(F.col("doc_id").alias("row_key")).distinct()
+    return docs.join(materialize(leaks, "pipeline-leaks"), "row_key", "left_anti").select(docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents of the mix with their size, their source's size and target, and the words and copies taken."""
-    mix = mixing.mix_sources(docs).where("copies > 0")
+    mix = mixing.mix_sources(docs, keep=("row_key",)).where("copies > 0").drop("doc_id")
     taken = mix.withColumn("taken", F.col("size") * F.col("copies"))
-    return docs.join(taken, "doc_id")
+    return docs.join(taken, "row_key").drop("row_key")
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
