@@ -1,19 +1,18 @@
 """Delete passages that an earlier document already holds.
 
-Documents overlap where they share line hashes. Every line is paired with the
-first document that holds it, so a line found everywhere adds no more pairs than
-a rare one. Each pair of documents is aligned as patience diff does: lines that
-are unique on both sides anchor the longest common order. Repetitions within a
-document are numbered, which makes them unique too. Aligned lines that follow
-each other form blocks, and long enough blocks are cut from the later document.
+A passage is a run of whole lines that follow each other in both documents, blank
+lines aside. Every run of enough words is covered by its smallest windows: those
+that start or end at one of its lines and take in just enough words. What such a
+window holds depends on its text alone, so equal passages have equal windows. Each
+window is looked up in the first document that holds it, whole; no pairs of
+documents are compared, however many copies there are.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
-from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
@@ -22,72 +21,40 @@ from pyspark.sql import functions as F
 
 from batchprep.llm.common import join_lookup, materialize
 
-Line = tuple[int, int, int, int, tuple, int]
-"""Place among the document's lines, start, end, words, first document with the line, start there."""
 
+def text_windows(text: str, min_words: int) -> Iterator[tuple[int, int, int]]:
+    """(start, end, hash) of the smallest windows of ``min_words`` words from and up to every line that is not blank.
 
-def text_lines(text: str) -> Iterator[tuple[int, int, int, int, int]]:
-    """(place, start, end, words, hash) of every line that is not blank; the end includes the line break."""
-    start, place, seen = 0, 0, defaultdict(int)
+    The end includes the line break.
+    """
+    start, starts, ends, sizes, hashes = 0, [], [], [], []
     for line in text.split("\n"):
-        end = min(start + len(line) + 1, len(text))
         core = line.strip()
         if core:
-            # The n-th repetition of a line matches the n-th one elsewhere.
-            key = xxhash.xxh64_intdigest(core.encode("utf-8", "replace"), seen[core])
-            seen[core] += 1
-            yield place, start, end, len(core.split()), key - (1 << 63)
-            place += 1
+            starts.append(start)
+            ends.append(min(start + len(line) + 1, len(text)))
+            sizes.append(len(core.split()))
+            hashes.append(xxhash.xxh64_digest(core.encode("utf-8", "replace")))
         start += len(line) + 1
-
-
-def longest_order(starts: list[int]) -> set[int]:
-    """Indexes of a longest increasing subsequence, by patience sorting."""
-    tops: list[int] = []
-    piles: list[int] = []
-    before: list[int] = []
-    for i, start in enumerate(starts):
-        pile = bisect_left(tops, start)
-        before.append(piles[pile - 1] if pile else -1)
-        if pile == len(tops):
-            tops.append(start)
-            piles.append(i)
+    upto = np.cumsum(sizes, dtype=np.int64)
+    before = upto - np.array(sizes, np.int64)
+    places, joined = range(len(sizes)), b"".join(hashes)
+    last = np.searchsorted(upto, before + min_words).tolist()
+    first = (np.searchsorted(before, upto - min_words, "right") - 1).tolist()
+    for i, j in {*zip(places, last), *zip(first, places)}:
+        if i >= 0 and j < len(sizes):
+            yield starts[i], ends[j], xxhash.xxh64_intdigest(joined[8 * i:8 * j + 8]) - (1 << 63)
+
+
+def merge_spans(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Spans in order, with those that overlap or touch made one."""
+    merged: list[tuple[int, int]] = []
+    for start, end in sorted(spans):
+        if merged and start <= merged[-1][1]:
+            merged[-1] = merged[-1][0], max(end, merged[-1][1])
         else:
-            tops[pile], piles[pile] = start, i
-    chain, i = set(), piles[-1] if piles else -1
-    while i >= 0:
-        chain.add(i)
-        i = before[i]
-    return chain
-
-
-def common_blocks(lines: list[Line], min_words: int) -> list[tuple[int, int]]:
-    """Spans of the later document covered by aligned blocks of at least ``min_words`` words.
-
-    Lines moved out of order against an earlier document are aligned again among
-    themselves, so a moved passage is a block of its own. A block may be pieced
-    together from several earlier documents.
-    """
-    layer: dict[int, int] = {}
-    by_owner = defaultdict(list)
-    for line in sorted(set(lines)):
-        by_owner[line[4]].append(line)
-    for owned in by_owner.values():
-        number = 0
-        while owned:
-            chain = longest_order([line[5] for line in owned])
-            layer.update((owned[i][0], number) for i in chain)
-            owned = [line for i, line in enumerate(owned) if i not in chain]
-            number += 1
-    blocks, used, words = [], {}, 0
-    for place, start, end, size, owner, _ in sorted(set(lines)):
-        follows = blocks and place == blocks[-1][3] + 1 and used.get(owner, layer[place]) == layer[place]
-        if not follows:
-            blocks.append([start, end, 0, place])
-            used = {}
-        used[owner] = layer[place]
-        blocks[-1][1:] = end, blocks[-1][2] + size, place
-    return [(start, end) for start, end, words, _ in blocks if words >= min_words]
+            merged.append((start, end))
+    return merged
 
 
 def dedup_lines(docs: DataFrame, min_words: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -95,50 +62,40 @@ def dedup_lines(docs: DataFrame, min_words: int = 50, id_col: str = "doc_id", te
 
     Documents are ordered by id, null first, then by a hash of the text. A passage of
     ``min_words`` or more words in whole lines stays only where it comes first.
-    Shorter repetitions, and repetitions within one document, stay. Rows that repeat
-    both id and text are treated alike. Null texts stay null. A document may end up
-    with an empty text. An existing column ``cuts`` is replaced.
+    Shorter repetitions stay, also where several from different places meet, and so do
+    repetitions within one document. Rows that repeat both id and text are treated
+    alike. Null texts stay null. A document may end up with an empty text. An existing column ``cuts`` is replaced.
     """
     id_type = docs.schema[id_col].dataType.simpleString()
     base = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("version"), F.col(text_col).alias("text"))
 
     def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["place", "start", "end", "words", "key"]
         for batch in batches:
-            rows = [(i, *line) for i, text in enumerate(batch.column(2)) for line in text_lines(text.as_py())]
-            row, *columns = (pa.array(c, pa.int64()) for c in (zip(*rows) if rows else [[]] * 6))
+            rows = [(i, *window) for i, text in enumerate(batch.column(2)) for window in text_windows(text.as_py(), min_words)]
+            row, *columns = (pa.array(c, pa.int64()) for c in (zip(*rows) if rows else [[]] * 4))
             ids = [batch.column(0).take(row), batch.column(1).take(row)]
-            yield pa.RecordBatch.from_arrays([*ids, *columns], ["doc_id", "version", *names])
+            yield pa.RecordBatch.from_arrays([*ids, *columns], ["doc_id", "version", "start", "end", "key"])
 
-    lines = materialize(
-        base.where("text IS NOT NULL").mapInArrow(
-            split, f"doc_id {id_type}, version long, place long, start long, end long, words long, key long"
-        ),
-        "dedup-lines",
+    windows = materialize(
+        base.where("text IS NOT NULL").mapInArrow(split, f"doc_id {id_type}, version long, start long, end long, key long"),
+        "dedup-windows",
     )
     shared = materialize(
-        lines.groupBy("key").agg(F.min(F.struct("doc_id", "version", "start")).alias("owner"), F.count(F.lit(1)).alias("n"))
+        windows.groupBy("key").agg(F.min(F.struct("doc_id", "version")).alias("owner"), F.count(F.lit(1)).alias("n"))
         .where("n > 1"),
         "dedup-shared",
     )
-    later = F.struct("doc_id", "version") > F.struct("owner.doc_id", "owner.version")
-    fields = F.struct("place", "start", "end", "words", F.struct("owner.doc_id", "owner.version").alias("owner"), "owner.start")
 
     @F.pandas_udf("array<struct<start:int,end:int>>")
-    def blocks(column: pd.Series) -> pd.Series:
-        def as_line(line: dict) -> Line:
-            place, start, end, words, owner, owner_start = line.values()
-            return place, start, end, words, tuple(owner.values()), owner_start
-
-        return column.map(lambda lines: [
-            {"start": a, "end": b} for a, b in common_blocks([as_line(line) for line in lines], min_words)
+    def merge(column: pd.Series) -> pd.Series:
+        return column.map(lambda spans: [
+            {"start": a, "end": b} for a, b in merge_spans((span["start"], span["end"]) for span in spans)
         ])
 
     cuts = (
-        join_lookup(lines, shared, "key", "n").where(later)
-        .groupBy("doc_id", "version").agg(F.collect_list(fields).alias("lines"))
-        .select(F.col("doc_id").alias("_cut_id"), F.col("version").alias("_cut_version"), blocks("lines").alias("cuts"))
-        .where(F.size("cuts") > 0)
+        join_lookup(windows, shared, "key", "n").where(F.struct("doc_id", "version") > F.col("owner"))
+        .groupBy("doc_id", "version").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+        .select(F.col("doc_id").alias("_cut_id"), F.col("version").alias("_cut_version"), merge("spans").alias("cuts"))
     )
     text = F.col(text_col)
     starts = F.concat(F.array(F.lit(0)), F.col("cuts.end"))

@@ -87,6 +87,26 @@ def test_line_dedup_cuts_the_later_copy_only(spark, nothing):
     assert line_dedup.dedup_lines(nothing).count() == 0
 
 
+def test_line_dedup_keeps_short_lines_from_different_places(spark):
+    rng = random.Random(7)
+    lines = [words(rng, 12) for _ in range(12)]
+    apart = "\n".join(f"{line}\n{words(rng, 15)}" for line in lines[6:])
+    rows = [*enumerate(lines[:6]), (6, apart), (7, "\n".join(lines[:6])), (8, "\n".join(lines[6:]))]
+    got = {r.doc_id: r.text for r in line_dedup.dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == dict(rows)
+
+
+def test_line_dedup_windows_cover_every_shared_run():
+    rng = random.Random(8)
+    for _ in range(200):
+        shared = "\n".join(words(rng, rng.randint(1, 30)) for _ in range(rng.randint(1, 9)))
+        text = f"{words(rng, 9)}\n{shared}\n{words(rng, 9)}"
+        known = {key for _, _, key in line_dedup.text_windows(shared, 50)}
+        cut = line_dedup.merge_spans((a, b) for a, b, key in line_dedup.text_windows(text, 50) if key in known)
+        start = text.index("\n") + 1
+        assert cut == ([(start, start + len(shared) + 1)] if len(shared.split()) >= 50 else [])
+
+
 def test_edit_distance_and_leaks(spark, nothing):
     assert decontamination.edit_distance_within(b"kitten", b"the sitting cat") == 2
     assert decontamination.edit_distance_within(b"abc", b"xxabcxx") == 0
