@@ -1,22 +1,15 @@
 """Find benchmark items in documents, edited copies included.
 
-Texts are read as words. The CGK random walk copies the current word to the
-output and then moves on or stays, by a random bit that depends on the word and
-the output position. Two texts at a small edit distance soon walk in step again, so
-their outputs differ in few positions. Sampling a few output positions gives a
-hash that near texts share with fair probability; repeating it with other samples,
-and from every word of an item, makes a miss unlikely. Candidate windows of the
-item's size are verified by exact edit distance.
-
-Walks run for all windows of a batch at once, and a window is dropped as soon as
-its sampled words fit no item.
+Texts are read in lower case with single spaces. Even where one letter in five
+was changed, some run of letters nearly always stayed as it was, and the longer an
+item is, the longer that run. All runs of an item's bytes are looked up in the
+documents, and the passages around the hits are verified by exact edit distance.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,120 +18,72 @@ from pyspark.sql import functions as F
 
 from batchprep.llm.common import small_batches
 
-#: Repetitions, sampled output positions in each, and output positions walked. In trials these settings
-#: proposed every item with 6 % of its letters changed at random, and 94 % of those with 10 % changed.
-TABLES = 24
-SAMPLES = 5
-WALK = 14
-#: A walk that stood still so often that its samples read fewer words than this is left to other repetitions.
-MIN_READ = 3
-#: Size of the filters that drop windows early; a wrong hit only costs a later look-up.
-FILTER_BITS = 16
-#: Items shorter than this say nothing about leakage.
-MIN_WORDS = 8
-#: Characters of benchmark text searched in one pass over the documents.
-ITEMS_PER_PASS = 20_000_000
+#: Bytes an item has at least, and bytes of the runs by which it is then searched.
+RUNS = ((150, 12), (50, 9), (6, 6), (1, 1))
+#: Items of fewer bytes than this are matched with the spaces around them.
+SHORT = 50
+#: Bytes of documents searched at a time.
+SLICE = 1 << 20
+#: Size of the filter that passes over most runs early; a wrong hit only costs a later look-up.
+FILTER_BITS = 22
+#: Characters of benchmark text searched in one pass over the documents; each takes about 24 bytes of a task's memory.
+ITEMS_PER_PASS = 2_000_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-class Items(NamedTuple):
-    """Benchmark texts prepared for search."""
-
-    ids: list
-    words: list[list[bytes]]
-    vocabulary: dict[bytes, int]
-
-    def numbers(self) -> np.ndarray:
-        """All items as word numbers, each followed by 0."""
-        return np.array([n for words in self.words for n in [*map(self.vocabulary.get, words), 0]], np.int64)
-
-    def starts(self) -> np.ndarray:
-        """Places in :meth:`numbers` where walks start: the half of each item's words that benchmarks use least."""
-        numbers = self.numbers()
-        uses = np.bincount(numbers)
-        starts, first = [], 0
-        for words in self.words:
-            own = uses[numbers[first:first + len(words)]]
-            starts.append(first + np.flatnonzero(own <= np.median(own)))
-            first += len(words) + 1
-        return np.concatenate(starts)
-
-
-def prepare_items(ids: list, texts: list[str | None]) -> Items:
-    """Split items into words and number the distinct ones from 1."""
-    split = [(i, (t or "").encode("utf-8", "replace").lower().split()) for i, t in zip(ids, texts)]
-    split = [(i, words) for i, words in split if len(words) >= MIN_WORDS]
-    vocabulary: dict[bytes, int] = {}
-    for _, words in split:
-        for word in words:
-            vocabulary.setdefault(word, len(vocabulary) + 1)
-    return Items([i for i, _ in split], [words for _, words in split], vocabulary)
-
-
-class WalkTable:
-    """One repetition of the walk with its sampled positions and the items' hashes."""
-
-    def __init__(self, items: Items, number: int) -> None:
-        rng = np.random.default_rng(number)
-        self.samples = np.concatenate([[0], 1 + np.sort(rng.choice(WALK - 1, SAMPLES - 1, replace=False))])
-        self.moves = rng.integers(0, 2, (WALK, len(items.vocabulary) + 1), dtype=np.int64)
-        numbers = items.numbers()
-        self.known: list[np.ndarray] = []  # one bit set per sample, of the hashes that items have so far
-        starts = items.starts()
-        starts, keys = self._walk(numbers, starts[self._words_read(numbers, starts) >= MIN_READ])
-        self.entries = defaultdict(list)
-        lengths = np.array([len(w) + 1 for w in items.words])
-        edges = np.concatenate([[0], np.cumsum(lengths)])
-        owners = np.searchsorted(edges, starts, "right") - 1
-        for key, owner, start in zip(keys.tolist(), owners.tolist(), starts.tolist()):
-            self.entries[key].append((owner, start - int(edges[owner])))
-        self.keys = np.unique(keys)
-
-    def _words_read(self, words: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """How many different places the samples of each walk read."""
-        padded = np.concatenate([words, np.zeros(WALK + 1, np.int64)])
-        at, places = starts, []
-        for moves in self.moves:
-            places.append(at)
-            at = at + moves[padded[at]]
-        return 1 + (np.diff([places[i] for i in self.samples], axis=0) > 0).sum(0)
-
-    def _walk(self, words: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Starts and hashes of the windows whose sampled words fit an item; 0 ends a text or is an unknown word.
-
-        The first call walks the items themselves and records what fits.
-        """
-        recorded = len(self.known) == SAMPLES
-        at, keys = starts, np.zeros(len(starts), np.uint64)
-        padded = np.concatenate([words, np.zeros(len(self.moves) + 1, np.int64)])
-        sample = 0
-        for step in range(self.samples[-1] + 1):
-            symbol = padded[at]
-            if step == self.samples[sample]:
-                keys = (keys ^ symbol.astype(np.uint64)) * _MIX
-                keys ^= keys >> np.uint64(29)
-                alive = symbol > 0
-                slots = (keys >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
-                if not recorded:
-                    filled = np.zeros(1 << FILTER_BITS, bool)
-                    filled[slots[alive]] = True
-                    self.known.append(filled)
-                else:
-                    alive &= self.known[sample][slots]
-                starts, at, keys, symbol = starts[alive], at[alive], keys[alive], symbol[alive]
-                sample += 1
-            at = at + self.moves[step][symbol]
-        return starts, keys
-
-    def candidates(self, words: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """(window start, item, word of the item there) for all windows that share a hash with an item."""
-        starts, keys = self._walk(words, starts)
-        if len(starts):
-            place = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-            hit = self.keys[place] == keys
-            for start, key in zip(starts[hit].tolist(), keys[hit].tolist()):
-                for item, offset in self.entries[key]:
-                    yield start, item, offset
+def normalize(text: str | None) -> bytes:
+    """Lower-case words between single spaces; nothing for a null text."""
+    return b" ".join((text or "").encode("utf-8", "replace").lower().split())
+
+
+def run_hashes(data: np.ndarray, run: int) -> np.ndarray:
+    """A hash of every ``run`` bytes that follow each other."""
+    size = max(0, len(data) - run + 1)
+    hashes = np.zeros(size, np.uint64)
+    for i in range(run):
+        hashes = hashes * _MIX + data[i:i + size] + np.uint64(1)
+    return hashes ^ (hashes >> np.uint64(32))
+
+
+class Runs:
+    """All runs of one length in the items ``members``, sorted by hash."""
+
+    def __init__(self, texts: list[bytes], members: list[int], run: int) -> None:
+        self.run = run
+        hashes = [run_hashes(np.frombuffer(texts[i], np.uint8), run) for i in members]
+        sizes = [len(h) for h in hashes]
+        keys = np.concatenate(hashes)
+        order = np.argsort(keys)
+        self.keys = keys[order]
+        self.items = np.repeat(np.array(members, np.int32), sizes)[order]
+        self.offsets = np.concatenate([np.arange(n, dtype=np.int32) for n in sizes])[order]
+        self.filled = np.zeros(1 << FILTER_BITS, bool)
+        self.filled[self._slots(keys)] = True
+
+    @staticmethod
+    def _slots(keys: np.ndarray) -> np.ndarray:
+        return (keys & np.uint64((1 << FILTER_BITS) - 1)).astype(np.int64)
+
+    def find(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Places in ``data``, items and places in the items of all runs they share."""
+        hashes = run_hashes(data, self.run)
+        starts = np.flatnonzero(self.filled[self._slots(hashes)])
+        first = np.searchsorted(self.keys, hashes[starts])
+        times = np.searchsorted(self.keys, hashes[starts], "right") - first
+        place = np.arange(times.sum()) + np.repeat(first - np.cumsum(times) + times, times)
+        return np.repeat(starts, times), self.items[place].astype(np.int64), self.offsets[place]
+
+
+class Items:
+    """Benchmark texts prepared for search; those without words are left out."""
+
+    def __init__(self, ids: list, texts: list[str | None]) -> None:
+        kept = [(i, text) for i, text in zip(ids, map(normalize, texts)) if text]
+        self.ids, self.texts = [i for i, _ in kept], [text for _, text in kept]
+        members = defaultdict(list)
+        for i, text in enumerate(self.texts):
+            members[next(run for least, run in RUNS if len(text) >= least)].append(i)
+        self.runs = [Runs(self.texts, group, run) for run, group in members.items()]
 
 
 def edit_distance_within(pattern: bytes, text: bytes) -> int:
@@ -160,39 +105,36 @@ def edit_distance_within(pattern: bytes, text: bytes) -> int:
     return best
 
 
-def find_items(docs: list[str | None], items: Items, tables: list[WalkTable], max_share: float) -> Iterator[tuple[int, int, int, int]]:
+def find_items(docs: list[str | None], items: Items, max_share: float) -> Iterator[tuple[int, int, int, int]]:
     """(document, item, first word of the window, distance) of the best match of every item in every document."""
-    split = [(t or "").encode("utf-8", "replace").lower().split() for t in docs]
-    number = items.vocabulary.get
-    flat = np.array([n for words in split for n in [*(number(w, 0) for w in words), 0]], np.int64)
-    edges = np.concatenate([[0], np.cumsum([len(w) + 1 for w in split])])
-    begins = np.zeros(len(items.vocabulary) + 1, bool)
-    begins[items.numbers()[items.starts()]] = True
-    starts = np.flatnonzero(begins[flat])
-    windows = set()
-
-    def slack(item: int) -> int:
-        """Words that edits may add to an item or take from it."""
-        return 1 + int(max_share * len(items.words[item]))
-
-    for table in tables:
-        found = list(table.candidates(flat, starts))
-        owners = np.searchsorted(edges, [start for start, _, _ in found], "right") - 1
-        for doc, (start, item, offset) in zip(owners.tolist(), found):
+    texts = [b" " + normalize(text) + b" " for text in docs]
+    data = np.frombuffer(b"\n".join(texts), np.uint8)
+    edges = np.concatenate([[0], np.cumsum([len(text) + 1 for text in texts])])
+    # Bytes that edits may add to an item or take from it.
+    slack = np.array([1 + int(max_share * len(text)) for text in items.texts])
+    windows = [np.zeros((0, 3), np.int64)]
+    for runs in items.runs:
+        for begin in range(0, len(data), SLICE):
+            start, item, offset = runs.find(data[begin:begin + SLICE + runs.run - 1])
+            doc = np.searchsorted(edges, start + begin, "right") - 1
             # Windows that nearly coincide are verified as one.
-            room = slack(item)
-            windows.add((doc, item, (start - offset - int(edges[doc])) // room * room))
+            place = (start + begin - offset - edges[doc]) // slack[item]
+            number = np.unique(((doc * len(slack) + item) << 32) + place + (1 << 31))
+            pair = number >> 32
+            windows.append(np.stack([pair // len(slack), pair % len(slack), (number & 0xFFFFFFFF) - (1 << 31)], 1))
     best: dict[tuple[int, int], tuple[int, int]] = {}
-    for doc, item, first in sorted(windows):
+    for doc, item, place in np.concatenate(windows).tolist():
         if best.get((doc, item), (1,))[0] == 0:
             continue
-        pattern = b" ".join(items.words[item])
-        window = split[doc][max(0, first - slack(item)):max(0, first + len(items.words[item]) + 2 * slack(item))]
-        distance = edit_distance_within(pattern, b" ".join(window))
+        pattern, room = items.texts[item], int(slack[item])
+        first = place * room
+        # Short items count as whole words only, not as parts of longer ones.
+        whole = b" " + pattern + b" " if len(pattern) < SHORT else pattern
+        distance = edit_distance_within(whole, texts[doc][max(0, first - room):max(0, first + len(pattern) + 2 * room)])
         if distance <= max_share * len(pattern):
             best[doc, item] = min(best.get((doc, item), (distance, first)), (distance, first))
     for (doc, item), (distance, first) in best.items():
-        yield doc, item, max(0, first), distance
+        yield doc, item, max(0, texts[doc].count(b" ", 0, max(0, first)) - 1), distance
 
 
 def contaminated(
@@ -202,8 +144,8 @@ def contaminated(
     """Benchmark items found in documents: ``doc_id``, ``item_id``, ``first_word``, ``distance``.
 
     An item counts as found where some passage is within ``max_share`` of the item's
-    length in edits, both in lower case with single spaces. Items of fewer than
-    ``MIN_WORDS`` words are not searched. Null texts hold nothing; repeated rows are
+    length in edits, both in lower case with single spaces. Exact
+    copies are always found, edited ones if they kept a run of ``RUNS``. Null texts hold nothing; repeated rows are
     reported once each. Large benchmarks are searched in several passes, so what
     travels to the executors stays bounded.
     """
@@ -215,19 +157,18 @@ def contaminated(
     found = docs.sparkSession.createDataFrame([], schema)
     for number in range(passes):
         part = wanted.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number).collect()
-        items = prepare_items([r["item_id"] for r in part], [r["text"] for r in part])
+        items = Items([r["item_id"] for r in part], [r["text"] for r in part])
         if items.ids:
             found = found.unionByName(_search(docs.select(id_col, text_col), items, max_share, schema))
     return found
 
 
 def _search(docs: DataFrame, items: Items, max_share: float, schema: str) -> DataFrame:
-    tables = [WalkTable(items, n) for n in range(TABLES)]
     item_ids = pa.array(items.ids)
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, 1024):
-            rows = list(find_items(batch.column(1).to_pylist(), items, tables, max_share))
+            rows = list(find_items(batch.column(1).to_pylist(), items, max_share))
             doc, item, first, distance = zip(*rows) if rows else ([], [], [], [])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(doc, pa.int64())), item_ids.take(pa.array(item, pa.int64())),

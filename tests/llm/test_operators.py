@@ -121,6 +121,21 @@ def test_edit_distance_and_leaks(spark, nothing):
     assert decontamination.contaminated(nothing, bench).count() == 0
 
 
+def test_leaks_are_found_up_to_the_full_share_of_edits():
+    rng = random.Random(9)
+    items = [words(rng, rng.randint(15, 60)) for _ in range(100)] + ["who is it", "ab"]
+    edited = []
+    for item in items[:100]:
+        letters = list(item)
+        for place in rng.sample(range(len(letters)), len(letters) // 5):
+            letters[place] = "x"
+        edited.append(f"{words(rng, 40)} {''.join(letters)} {words(rng, 40)}")
+    docs = [*edited, "so who is it then", "ab", "about"]
+    found = {(doc, item) for doc, item, _, _ in decontamination.find_items(docs, decontamination.Items(list(range(102)), items), 0.2)}
+    assert sum((i, i) in found for i in range(100)) >= 95
+    assert (100, 100) in found and (101, 101) in found and (102, 101) not in found
+
+
 def test_language_model_learns_from_training_rows(docs, nothing):
     rows = lm_scoring.score_texts(docs, F.col("doc_id") != 5).collect()
     assert len(rows) == docs.count()
