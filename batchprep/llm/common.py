@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchprep.session import work_dir
@@ -20,10 +20,21 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     A lost executor then costs a re-read instead of a recomputation, and values
     such as generated row ids no longer change.
     """
+    return store(df, name)[0]
+
+
+def store(df: DataFrame, name: str, compression: str = "snappy") -> tuple[DataFrame, str]:
+    """Like :func:`materialize`, but also gives the new folder, so that it can be deleted once it is no longer needed."""
     spark = df.sparkSession
     path = work_dir(spark, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    df.write.option("compression", compression).parquet(path)
+    return spark.read.schema(df.schema).parquet(path), path
+
+
+def delete_stored(spark: SparkSession, path: str) -> None:
+    """Delete a folder that :func:`store` made in this run; nothing may read it any more."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, weight: str, how: str = "inner") -> DataFrame:

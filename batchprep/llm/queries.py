@@ -6,11 +6,17 @@ Each function takes ``(spark, path)``, where the folder holds ``documents``,
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchprep.llm import decontamination, line_dedup, lm_scoring, mixing, pii, quality, simhash, topk, toxicity
+from batchprep.functions.literals import literal_table
+from batchprep.llm import (
+    clustering, decontamination, line_dedup, lm_scoring, mixing, pii, quality, sharding, simhash, topk, toxicity,
+)
 from batchprep.llm.common import is_held_out
+from batchprep.session import work_dir
 from batchprep.sources.tables import read_table
 
 
@@ -106,3 +112,30 @@ def nearest_vectors(spark: SparkSession, path: str) -> DataFrame:
     return topk.exact_top_k(vectors.where("id % 50 = 0"), vectors, 5).select(
         "query_id", "rank", F.col("id").alias("vec_id"), "score"
     )
+
+
+def clustered_vectors(spark: SparkSession, path: str) -> DataFrame:
+    """The vectors in 8 clusters, with each one's distance and the sums of distances."""
+    vectors = read_table(spark, path, "embeddings").where("size(embedding) = 64").select(
+        F.col("vec_id").alias("id"), F.expr(topk.whole_numbers("embedding", 1024)).alias("vector")
+    )
+    found = clustering.cluster(vectors, k=8, rounds=10, seed=3)
+    sums = {r["cluster"]: int(r["inertia"]) for r in found.members.groupBy("cluster").agg(F.sum("distance").alias("inertia")).collect()}
+    per_cluster = [
+        (i, sums[i], sum(sums.values()), hashlib.sha256(",".join(map(str, found.centroids[i])).encode()).hexdigest())
+        for i in sorted(sums)
+    ]
+    about = literal_table(spark, per_cluster, "cluster INT, cluster_inertia BIGINT, inertia BIGINT, centroid_sha256 STRING")
+    return found.members.join(F.broadcast(about), "cluster").select(
+        F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
+
+
+def sharded_documents(spark: SparkSession, path: str) -> DataFrame:
+    """Where each document lies once all are stored in 24 shards, read back from the shards."""
+    stored = sharding.write_shards(read_table(spark, path, "documents"), work_dir(spark, "document-shards"), shards=24)
+    text = F.coalesce("text", F.lit(""))
+    return stored.select(
+        "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"),
+    )
