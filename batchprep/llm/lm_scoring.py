@@ -21,8 +21,10 @@ from pyspark.sql import functions as F
 from batchprep.llm import ppm
 from batchprep.llm.common import join_lookup, materialize, small_batches
 
-#: At most so many n-grams and words, the most frequent ones, are looked up on the spot; others are joined.
-MAX_NGRAMS = 1 << 20
+#: N-grams that make up at least one in so many of all are looked up on the spot, the others joined. So many can
+#: qualify at most, and the share of text left to the join is about the same at every size of the corpus.
+NGRAM_SHARE = 1 << 22
+#: At most so many words, the most frequent ones, are looked up on the spot; others are joined.
 MAX_FREQUENT_WORDS = 1 << 16
 #: N-grams of the stored counts that a task turns into a model at a time.
 GROUP_NGRAMS = 1 << 19
@@ -90,9 +92,10 @@ def count_ngrams(texts: DataFrame) -> DataFrame:
 
 
 def frequent_ngrams(counts: DataFrame) -> ppm.Frequent:
-    """Scores of the most frequent n-grams of ``counts``, at most ``MAX_NGRAMS``."""
+    """Scores of the n-grams of ``counts`` that hold at least one in ``NGRAM_SHARE`` of all."""
+    least = (counts.agg(F.sum("n")).first()[0] or 0) / NGRAM_SHARE
     total = F.sum("n").over(Window.partitionBy(F.shiftright("code", 8)))
-    kept = counts.withColumn("total", total).where(F.col("n") >= least_count(counts, MAX_NGRAMS)).toArrow()
+    kept = counts.withColumn("total", total).where(F.col("n") >= least).toArrow()
     codes, n, total = (kept[name].to_numpy() for name in ("code", "n", "total"))
     return ppm.Frequent(codes.astype(np.uint64), np.log10((n - ppm.ESCAPE) / total))
 
