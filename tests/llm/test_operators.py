@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -108,8 +109,8 @@ def test_line_dedup_windows_cover_every_shared_run():
 
 
 def test_edit_distance_and_leaks(spark, nothing):
-    assert decontamination.edit_distance_within(b"kitten", b"the sitting cat") == 2
-    assert decontamination.edit_distance_within(b"abc", b"xxabcxx") == 0
+    rows = np.array([list(b"the sitting cat"), list(b"xxxxxxabcxxxxxx")], np.uint8)
+    assert decontamination.edit_distances([b"kitten", b"abc"], np.array([0, 1]), rows).tolist() == [2, 0]
     rng = random.Random(3)
     items = [words(rng, 30) for _ in range(5)]
     edited = items[1].split()
@@ -121,6 +122,21 @@ def test_edit_distance_and_leaks(spark, nothing):
     assert decontamination.contaminated(nothing, bench).count() == 0
 
 
+def test_edit_distances_match_the_plain_table():
+    rng = random.Random(4)
+    patterns = [bytes(rng.choices(b"abc", k=k)) for k in (1, 7, 63, 64, 65, 128, 200)]
+    rows = np.array([rng.choices(b"abc", k=90) for _ in patterns], np.uint8)
+    want = []
+    for pattern, row in zip(patterns, rows):
+        line = [0] * 91
+        for i, letter in enumerate(pattern, 1):
+            line, above = [i], line
+            for j, other in enumerate(row, 1):
+                line.append(min(above[j] + 1, line[-1] + 1, above[j - 1] + (letter != other)))
+        want.append(min(line))
+    assert decontamination.edit_distances(patterns, np.arange(len(patterns)), rows).tolist() == want
+
+
 def test_leaks_are_found_up_to_the_full_share_of_edits():
     rng = random.Random(9)
     items = [words(rng, rng.randint(15, 60)) for _ in range(100)] + ["who is it", "ab"]
@@ -136,6 +152,44 @@ def test_leaks_are_found_up_to_the_full_share_of_edits():
     assert (100, 100) in found and (101, 101) in found and (102, 101) not in found
 
 
+def plain_byte_score(texts: list[str], text: str) -> float:
+    """Log10 probability of ``text`` after ``texts``, with dictionaries and contexts of up to five bytes."""
+    def read(t: str) -> bytes:
+        return b"\n" * 5 + b" ".join(t.encode().lower().split()) + b"\n"
+
+    counts: dict[bytes, Counter] = defaultdict(Counter)
+    for data in map(read, texts):
+        for i in range(5, len(data)):
+            for order in range(6):
+                counts[data[i - order:i]][data[i]] += 1
+    data, total = read(text), 0.0
+    for i in range(5, len(data)):
+        excluded: set[int] = set()
+        for order in range(5, -1, -1):
+            seen = counts.get(data[i - order:i], Counter())
+            left = {symbol: n for symbol, n in seen.items() if symbol not in excluded}
+            if data[i] in left:
+                total += np.log10((left[data[i]] - 0.5) / sum(left.values()))
+                break
+            if left:
+                total += np.log10(0.5 * len(left) / sum(left.values()))
+            excluded |= set(seen)
+        else:
+            total -= np.log10(256 - len(excluded))
+    return total
+
+
+@pytest.mark.parametrize("share", [1, 50, 1 << 22])
+def test_byte_model_matches_a_plain_one(spark, monkeypatch, share):
+    monkeypatch.setattr(lm_scoring, "NGRAM_SHARE", share)
+    rng = random.Random(6)
+    texts = [words(rng, rng.randint(0, 40)) for _ in range(12)] + ["", "Zebra é zebra"]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.score for r in lm_scoring.score_texts(frame, F.col("doc_id") % 3 > 0).collect()}
+    training = [t for i, t in enumerate(texts) if i % 3]
+    assert got == pytest.approx({i: plain_byte_score(training, t) for i, t in enumerate(texts)})
+
+
 def test_language_model_learns_from_training_rows(docs, nothing):
     rows = lm_scoring.score_texts(docs, F.col("doc_id") != 5).collect()
     assert len(rows) == docs.count()
@@ -146,7 +200,7 @@ def test_language_model_learns_from_training_rows(docs, nothing):
 
 def test_language_model_scores_do_not_depend_on_what_is_looked_up_on_the_spot(docs, monkeypatch):
     want = {r.doc_id: r.score for r in lm_scoring.score_texts(docs, F.col("doc_id") % 4 > 0).collect()}
-    monkeypatch.setattr(lm_scoring, "MAX_NGRAMS", 50)
+    monkeypatch.setattr(lm_scoring, "NGRAM_SHARE", 50)
     got = {r.doc_id: r.score for r in lm_scoring.score_texts(docs, F.col("doc_id") % 4 > 0).collect()}
     assert got == pytest.approx(want)
 
