@@ -71,14 +71,15 @@ def grid_cell(docs: DataFrame, dimensions: Sequence[str], bits: int) -> Column:
 
 
 def write_shards(
-    docs: DataFrame, path: str, shards: int, dimensions: Sequence[str] = ("source", "lang", "n_chars"),
+    docs: DataFrame, path: str, shards: int, dimensions: Sequence[str] = ("source", "lang", "doc_id"),
     bits: int = 5, id_col: str = "doc_id", text_col: str = "text",
 ) -> DataFrame:
     """Write ``docs`` to ``path`` as folders ``shard=0`` to ``shard=<shards - 1>`` and return them as read back.
 
     Shards differ by one row at most. Column ``slot`` numbers the rows of a shard along
     the curve, from 0. Within a cell, equal texts stand together, then rows are ordered
-    by id. ``dimensions`` are text or number columns. Nulls come first, repeated rows all
+    by id. ``dimensions`` are text or number columns; one that tells long documents from
+    short ones makes shards of very different sizes in bytes. Nulls come first, repeated rows all
     stay, and existing columns ``shard`` and ``slot`` are replaced. With fewer rows than
     shards some stay empty; an empty table gives no rows.
     """
