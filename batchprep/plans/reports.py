@@ -230,6 +230,11 @@ def landing_folder_inventory(spark: SparkSession, lake_dir: str) -> DataFrame:
     return inventory.folder_inventory(read_table(spark, lake_dir, LISTING), _feeds(spark, lake_dir))
 
 
+def bank_balanced_sample(spark: SparkSession, lake_dir: str, n: int = 100, seed: int = 7) -> DataFrame:
+    """``n`` random bank-feed rows of every folder, so that each day weighs the same."""
+    return sampling.balanced_sample(read_table(spark, lake_dir, BANK), n, seed)
+
+
 def bank_sampled_fraud_rate(spark: SparkSession, lake_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """Per-folder fraud rate estimated from a seeded Bernoulli sample of rows.
 

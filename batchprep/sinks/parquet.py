@@ -10,10 +10,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame
 
+from ..sources.object_store import file_system
+
 
 class OutputHoldsInputError(ValueError):
     """An overwrite would delete files that the same write reads."""
@@ -25,7 +28,7 @@ def _location(uri: str) -> tuple[str, str, str]:
     return parts.scheme, parts.netloc, unquote(parts.path).rstrip("/") + "/"
 
 
-def check_not_input(df: DataFrame, path: str) -> None:
+def check_not_input(df: DataFrame, path: str, options: Mapping[str, str] | None = None) -> None:
     """Raise when ``path`` holds any file ``df`` reads.
 
     The output is resolved by its own file system, so relative paths, ``..``,
@@ -35,9 +38,8 @@ def check_not_input(df: DataFrame, path: str) -> None:
     """
     spark = df.sparkSession
     jvm = spark.sparkContext._jvm
-    output = jvm.org.apache.hadoop.fs.Path(path)
-    output = output.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(output)
-    scheme, host, folder = _location(output.toUri().toString())
+    files, output = file_system(spark, path, options)
+    scheme, host, folder = _location(files.makeQualified(output).toUri().toString())
     files = jvm.org.apache.hadoop.util.StringUtils.join("\n", df._jdf.inputFiles())
     for file in files.split("\n"):
         if _location(file)[:2] == (scheme, host) and _location(file)[2].startswith(folder):
@@ -51,11 +53,12 @@ def write_parquet(
     max_rows_per_file: int | None = None,
     partition_by: list[str] | None = None,
     guard_inputs: bool = True,
+    options: Mapping[str, str] | None = None,
 ) -> None:
-    """Write ``df`` to ``path`` as Parquet."""
+    """Write ``df`` to ``path`` as Parquet; ``options`` may hold a store's settings."""
     if mode == "overwrite" and guard_inputs:
-        check_not_input(df, path)
-    writer = df.write.format("parquet").mode(mode)
+        check_not_input(df, path, options)
+    writer = df.write.format("parquet").mode(mode).options(**(options or {}))
     if max_rows_per_file is not None:
         writer = writer.option("maxRecordsPerFile", int(max_rows_per_file))
     if partition_by:

@@ -8,7 +8,7 @@ from .parquet import (
     scan_first_parts,
     scan_parquet,
 )
-from .object_store import object_store_options, scan_uri
+from .object_store import Store, connect, object_store_options, s3_store, scan_uri
 from .tables import read_table
 
 __all__ = [
@@ -20,5 +20,8 @@ __all__ = [
     "list_part_files",
     "scan_uri",
     "object_store_options",
+    "Store",
+    "s3_store",
+    "connect",
     "read_table",
 ]

@@ -10,7 +10,7 @@ Partition pruning is done by path: only requested folders are listed and read.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -18,14 +18,17 @@ from pyspark.sql.types import StructType
 
 from ..functions.dates import iso_day
 from ..functions.paths import PART_FILE_GLOB
+from .object_store import file_system
 
 # A schema that skips inference where only row counts and file paths are needed:
 # counting reads no column, so the placeholder never has to exist in the files.
 COUNT_SCHEMA = "_count_placeholder INT"
 
 
-def _reader(spark: SparkSession, schema: StructType | str | None, part_files_only: bool):
-    reader = spark.read.format("parquet")
+def _reader(
+    spark: SparkSession, schema: StructType | str | None, part_files_only: bool, options: Mapping[str, str] | None = None
+):
+    reader = spark.read.format("parquet").options(**(options or {}))
     if part_files_only:
         reader = reader.option("pathGlobFilter", PART_FILE_GLOB)
     if schema is not None:
@@ -38,19 +41,18 @@ def scan_parquet(
     *paths: str,
     schema: StructType | str | None = None,
     part_files_only: bool = True,
+    options: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Read files or folders with the schema stored in their footers."""
-    return _reader(spark, schema, part_files_only).load(list(paths))
+    """Read files or folders with the schema stored in their footers; ``options`` may hold a store's settings."""
+    return _reader(spark, schema, part_files_only, options).load(list(paths))
 
 
-def folder_exists(spark: SparkSession, folder: str) -> bool:
+def folder_exists(spark: SparkSession, folder: str, options: Mapping[str, str] | None = None) -> bool:
     """Whether ``folder`` holds any object, markers and hidden files included.
 
     Object stores know no empty folders, so one without objects does not exist.
     """
-    context = spark.sparkContext
-    path = context._jvm.org.apache.hadoop.fs.Path(folder)
-    files = path.getFileSystem(context._jsc.hadoopConfiguration())
+    files, path = file_system(spark, folder, options)
     return files.exists(path) and len(files.listStatus(path)) > 0
 
 
@@ -59,6 +61,7 @@ def scan_date(
     base: str,
     day: object,
     schema: StructType | str | None = None,
+    options: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Read only the folder of one day.
 
@@ -68,14 +71,14 @@ def scan_date(
     other folders.
     """
     folder = f"{base.rstrip('/')}/{iso_day(day)}"
-    if not folder_exists(spark, folder):
+    if not folder_exists(spark, folder, options):
         raise AnalysisException(f"[PATH_NOT_FOUND] Path does not exist: {folder}")
     try:
-        return scan_parquet(spark, folder, schema=schema)
+        return scan_parquet(spark, folder, schema=schema, options=options)
     except AnalysisException as exc:
         if "UNABLE_TO_INFER_SCHEMA" not in str(exc):
             raise
-        return scan_parquet(spark, folder, schema=scan_parquet(spark, f"{base.rstrip('/')}/*").schema)
+        return scan_parquet(spark, folder, schema=scan_parquet(spark, f"{base.rstrip('/')}/*", options=options).schema, options=options)
 
 
 def dates_glob(base: str, days: Iterable[object]) -> str:

@@ -15,6 +15,8 @@ from .feeds import (
 )
 
 from .scoring import read_scores, score_stream
+from .sessions import card_use_stream, late_rows, read_sessions
+from .unified import unified_stream
 
 __all__ = [
     "score_stream",
@@ -23,5 +25,9 @@ __all__ = [
     "csv_total_stream",
     "ingest_stream",
     "event_day_counts_stream",
+    "unified_stream",
+    "card_use_stream",
+    "late_rows",
+    "read_sessions",
     "run_available",
 ]

@@ -10,7 +10,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("transactions", "partner_transactions", "landing_files", "csv_lines", "run_requests")
+TABLES = ("transactions", "partner_transactions", "landing_files", "csv_lines", "csv_landings", "merchant_registrations", "run_requests")
 
 
 def data_dir(sf: str) -> str:
