@@ -25,13 +25,15 @@ def duplicate_report(
     columns (nulls equal, arrays compared as ordered lists); ``n_folders``
     distinct folders; ``n_amounts`` distinct amounts, null counting as a value.
 
-    Rows are grouped by every column first, which collapses exact copies on each
-    task before the shuffle and spreads even a hot id over many tasks because the
-    hash covers the whole row; the distinct rows are then grouped by id. The plan is
-    the same at every size.
+    Ids are counted first, from their column alone, and only rows of repeated ids go
+    on. These are grouped by every column, which collapses exact copies on each task
+    before the shuffle and spreads even a hot id over many tasks because the hash
+    covers the whole row; the distinct rows are then grouped by id.
     """
     cols = df.columns
-    distinct_rows = df.groupBy(*[F.col(c) for c in cols]).agg(F.count(F.lit(1)).alias("_copies"))
+    repeated = df.groupBy(F.col(key).alias("_id")).count().where("count > 1").select("_id")
+    rows = df.join(repeated, F.col(key).eqNullSafe(F.col("_id")), "left_semi")
+    distinct_rows = rows.groupBy(*[F.col(c) for c in cols]).agg(F.count(F.lit(1)).alias("_copies"))
     per_id = distinct_rows.groupBy(key).agg(
         F.sum("_copies").alias("n_rows"),
         F.count(F.lit(1)).alias("n_distinct"),

@@ -6,11 +6,12 @@ in any order, so later questions never scan the feed again.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import work_dir
+from ..sinks.parquet import replace_partitions
+from ..sources.parquet import scan_stored
 from ..sources.tables import read_table
 
 #: 2**14 registers: a standard error of about 0.8 percent.
@@ -25,12 +26,7 @@ GRID = 200
 
 def summarized_days(spark: SparkSession, path: str) -> list[str]:
     """The dates that have a stored summary."""
-    try:
-        return [r[0] for r in spark.read.schema("batch_date STRING").parquet(path).distinct().collect()]
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" not in str(exc):
-            raise
-        return []
+    return [r[0] for r in scan_stored(spark, path, "batch_date STRING").distinct().collect()]
 
 
 def add_summaries(rows: DataFrame, path: str, schema: str, *summary: Column, refresh: tuple[str, ...] = ()) -> DataFrame:
@@ -42,9 +38,7 @@ def add_summaries(rows: DataFrame, path: str, schema: str, *summary: Column, ref
     spark = rows.sparkSession
     known = [day for day in summarized_days(spark, path) if day not in refresh]
     new = rows.where(~F.col("batch_date").isin(known)) if known else rows
-    new.groupBy("batch_date").agg(*summary).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        "batch_date"
-    ).parquet(path)
+    replace_partitions(new.groupBy("batch_date").agg(*summary), path, "batch_date")
     return spark.read.schema(schema).parquet(path)
 
 

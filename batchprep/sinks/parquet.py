@@ -64,3 +64,11 @@ def write_parquet(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
+
+
+def replace_partitions(df: DataFrame, path: str, key: str) -> None:
+    """Replace only those ``key=…`` folders of a table for which ``df`` has rows.
+
+    Old folders stay until the new ones are complete, so ``df`` may be computed from the same table.
+    """
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(key).parquet(path)

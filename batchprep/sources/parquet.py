@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ..functions.dates import iso_day
+from ..functions.literals import literal_table
 from ..functions.paths import PART_FILE_GLOB
 from .object_store import file_system
 
@@ -47,6 +48,16 @@ def scan_parquet(
     return _reader(spark, schema, part_files_only, options).load(list(paths))
 
 
+def scan_stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A table the library keeps for itself, without rows before anything was stored."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        return literal_table(spark, [], schema)
+
+
 def folder_exists(spark: SparkSession, folder: str, options: Mapping[str, str] | None = None) -> bool:
     """Whether ``folder`` holds any object, markers and hidden files included.
 

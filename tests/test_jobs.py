@@ -201,15 +201,16 @@ def test_merge_count_runs_converges(spark, scratch):
     bank_layout(spark, scratch)
     b = Bucket(scratch)
     runs = _runs(spark)
-    once = scheduled.merge_count_runs(spark, runs, "main", b, os.path.join(scratch, "s1"), batch_days=365)
+    once = scheduled.merge_count_runs(spark, runs, "main", b, os.path.join(scratch, "s1"))
     want = {r.batch_date: tuple(r) for r in once.collect()}
     assert want == {
         "2020-01-19": ("2020-01-19", 8, "ok", 9),
         "2020-02-18": ("2020-02-18", 3, "ok", 8),
         "2020-04-18": ("2020-04-18", None, "empty", 3),
     }
-    daily = scheduled.merge_count_runs(spark, runs, "main", b, os.path.join(scratch, "s2"), batch_days=1)
-    assert {r.batch_date: tuple(r) for r in daily.collect()} == want
+    for run_id in [r.run_id for r in runs.orderBy("scheduled_ts", "run_id").collect()]:
+        one_by_one = scheduled.merge_count_runs(spark, runs.where(F.col("run_id") == run_id), "main", b, os.path.join(scratch, "s2"))
+    assert {r.batch_date: tuple(r) for r in one_by_one.collect()} == want
     # a stop after the first runs, then a resume over all runs
     scheduled.merge_count_runs(spark, runs.where("run_id <= 3"), "main", b, os.path.join(scratch, "s3"))
     resumed = scheduled.merge_count_runs(spark, runs, "main", b, os.path.join(scratch, "s3"))
@@ -310,12 +311,16 @@ def test_refresh_resumes_over_a_half_written_run(spark, scratch):
         objects.append((os.path.relpath(path, scratch), day, T.fromisoformat(day) + dt.timedelta(days=1)))
     listing = spark.createDataFrame(objects, "file_path STRING, batch_date STRING, landed_ts TIMESTAMP_NTZ")
     state_path = os.path.join(scratch, "state")
-    first = scheduled.refresh_counts(spark, listing, state_path, T(2020, 2, 1), scratch)
-    # a stop after the per-file table of the next run was written, before its daily table
-    junk = spark.createDataFrame([("x/part-0.parquet", "2020-01-19", 999)], scheduled.FILE_COUNTS_SCHEMA)
-    scheduled.append_version(junk, os.path.join(state_path, "file_counts"), first.version + 1)
+    scheduled.refresh_counts(spark, listing, state_path, T(2020, 2, 1), scratch)
+    untouched = glob.glob(os.path.join(state_path, "day_counts", "batch_date=2020-01-19", "part-*"))
+    # a stop after some dates of the next run were written, before its time was
+    junk = spark.createDataFrame([(999, "ok", "2020-02-18")], scheduled.DAY_COUNTS_SCHEMA)
+    junk.write.mode("append").partitionBy("batch_date").parquet(os.path.join(state_path, "day_counts"))
     got = scheduled.refresh_over_time(spark, listing, state_path, [T(2020, 6, 1)], scratch)
     assert {r.batch_date: r.n_rows for r in got.collect()} == counts
+    # dates without new objects keep their files, changed ones have no old files
+    assert glob.glob(os.path.join(state_path, "day_counts", "batch_date=2020-01-19", "part-*")) == untouched
+    assert len(glob.glob(os.path.join(state_path, "day_counts", "batch_date=2020-02-18", "part-*"))) == 1
 
 
 def test_scale_shapes_of_sample_and_rewrite_plans(spark, scratch):
