@@ -38,8 +38,9 @@ def root_paths(messages: DataFrame) -> DataFrame:
 
     ``messages`` has ``tree_id``, ``message_id`` and ``parent_id`` (null at a root).
     Each pass joins known ancestors with their own ancestors, so a thread of n
-    turns takes about log2(n) passes. A parent that does not exist ends the path;
-    so does a reply to itself, and messages that only reply in a circle have no leaf.
+    turns takes about log2(n) passes. A parent that does not exist ends the path, and
+    so does a reply to itself. Messages whose replies lead into a circle have no root
+    and are left out.
     """
     nodes = messages.select("tree_id", "message_id", "parent_id")
     parents = nodes.select("tree_id", F.col("message_id").alias("parent_id"))
@@ -50,7 +51,12 @@ def root_paths(messages: DataFrame) -> DataFrame:
     paths = leaves.select("tree_id", F.col("message_id").alias("leaf"), "message_id", F.lit(0).cast("long").alias("depth"))
     # ``jumps`` leads from a message to its ancestor ``reach`` replies above.
     jumps, reach = links.withColumnRenamed("parent_id", "up"), 1
+    longest = links.groupBy("tree_id").count().agg(F.max("count")).first()[0] or 0
     while not jumps.isEmpty():
+        if reach > longest:
+            # More replies above a message than its tree has: they go round in a circle.
+            rootless = jumps.select("tree_id", "message_id").distinct()
+            return root_paths(messages.join(rootless, ["tree_id", "message_id"], "left_anti"))
         above = paths.join(jumps, ["tree_id", "message_id"]).select(
             "tree_id", "leaf", F.col("up").alias("message_id"), (F.col("depth") + reach).alias("depth")
         )
@@ -71,8 +77,11 @@ def format_trees(messages: DataFrame, branches: int = 1) -> DataFrame:
     then leaf id; missing scores count as 0. Returns ``tree_id``, ``leaf``,
     ``rank``, ``n_turns``, ``formatted`` and ``loss_spans`` (code points, end
     exclusive, over escaped assistant texts). Null roles and texts count as empty.
+    Messages with a null ``tree_id`` form one tree.
     """
-    messages = materialize(messages.select("tree_id", "message_id", "parent_id", "role", "text", "score"), "chat-messages")
+    # Inside a struct, null equals null.
+    tree = F.struct(F.col("tree_id").alias("id")).alias("tree_id")
+    messages = materialize(messages.select(tree, "message_id", "parent_id", "role", "text", "score"), "chat-messages")
     paths = root_paths(messages)
     scores = messages.select("tree_id", "message_id", F.coalesce("score", F.lit(0.0)).alias("score"))
     ranked = paths.join(scores, ["tree_id", "message_id"]).groupBy("tree_id", "leaf").agg(
@@ -95,7 +104,7 @@ def format_trees(messages: DataFrame, branches: int = 1) -> DataFrame:
     rows = F.array_sort(F.collect_list(F.struct("start", "piece")))
     return pieces.groupBy("tree_id", "leaf", "rank", "n_turns").agg(
         F.array_join(rows["piece"], "").alias("formatted"), F.array_sort(F.collect_list(loss)).alias("loss_spans")
-    )
+    ).withColumn("tree_id", F.col("tree_id.id"))
 
 
 def read_turns(formatted: Column) -> Column:

@@ -9,6 +9,7 @@ check, and phone numbers without a country code need a telling word nearby.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -103,13 +104,26 @@ def _candidates(text: str) -> Iterator[tuple[str, int, int]]:
 def find_spans(text: str) -> list[Span]:
     """All personal data in ``text`` by start, then kind; weaker kinds never overlap a confirmed span."""
     spans: list[Span] = []
-    for kind, start, end in _candidates(text):
+    taken: list[tuple[int, int]] = []
+    found = list(_candidates(text))
+    # Confirmed spans as places in order that don't overlap, so a weaker one is looked up instead of compared with all.
+    for start, end in sorted((start, end) for kind, start, end in found if kind in BASE_KINDS):
+        if taken and start < taken[-1][1]:
+            taken[-1] = taken[-1][0], max(end, taken[-1][1])
+        else:
+            taken.append((start, end))
+    for kind, start, end in found:
         around = text[max(0, start - CONTEXT_CHARS):start] + " " + text[end:end + CONTEXT_CHARS]
         told = not set(_WORD.findall(around.lower())).isdisjoint(CONTEXT[kind])
         score = min(1.0, BASE_SCORE[kind] + CONTEXT_BONUS * told)
-        taken = kind not in BASE_KINDS and any(s.start < end and start < s.end for s in spans)
-        if score >= THRESHOLD and not taken:
-            spans.append(Span(start, end, kind, score))
+        if score < THRESHOLD:
+            continue
+        if kind not in BASE_KINDS:
+            place = bisect_left(taken, (end,))
+            if place and taken[place - 1][1] > start:
+                continue
+            taken.insert(place, (start, end))
+        spans.append(Span(start, end, kind, score))
     return sorted(spans, key=lambda s: (s.start, KINDS.index(s.kind)))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -240,6 +241,27 @@ def test_chat_round_trip_with_branches(spark):
     assert other.loss == "low"
 
 
+def test_chat_leaves_out_circles_and_keeps_null_trees(spark):
+    # Made-up replies: 1 and 2 answer each other, 3 answers them, 5 answers 4, and two messages have no tree.
+    rows = [("t", 1, 2), ("t", 2, 1), ("t", 3, 2), ("t", 4, None), ("t", 5, 4), (None, 1, None), (None, 2, 1), ("u", 1, 1)]
+    messages = spark.createDataFrame(
+        [(*r, "user", f"{r[0]}{r[1]}", 0.0) for r in rows],
+        "tree_id string, message_id long, parent_id long, role string, text string, score double",
+    )
+    got = chat.format_trees(messages, branches=9).select("tree_id", "leaf", chat.read_turns(F.col("formatted"))["text"].alias("texts"))
+    assert {(r.tree_id, r.leaf): r.texts for r in got.collect()} == {
+        ("t", 5): ["t4", "t5"], (None, 2): ["None1", "None2"], ("u", 1): ["u1"],
+    }
+
+
+def test_many_weak_spans_take_time_in_proportion():
+    # Made-up local numbers, each next to a telling word.
+    text = "call 0301 234 5678 now, " * 20_000
+    begin = time.process_time()
+    assert len(pii.find_spans(text)) == 20_000
+    assert time.process_time() - begin < 5
+
+
 def test_top_k_matches_brute_force(spark):
     rng = np.random.default_rng(5)
     data = rng.integers(-40, 40, (700, 8))
