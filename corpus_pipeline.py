@@ -6,8 +6,10 @@ group stays, documents that leak benchmark items go, and sources are mixed to
 their target weights. Every stage's result is stored, so a lost executor or a
 stopped run repeats one stage at most.
 
-Ids may be null or repeated, so the first stage numbers the rows it keeps in
-``row_key``, by which later stages tell them apart; the last one drops it.
+Ids may be null or repeated, so the first stage numbers the rows it keeps in the column
+``ROW``, by which later stages tell them apart; the last one drops it. All other
+columns of the documents pass through, whatever their names; only those that the last
+stage adds replace columns of the same name.
 """
 
 from __future__ import annotations
@@ -23,38 +25,44 @@ from batchprep.llm.queries import select_quality
 from batchprep.sources.tables import read_table
 
 
+ROW = "pipeline_row"
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier selects, each with its ``row_key``."""
-    chosen = select_quality(docs, read_table(spark, sf_dir, "labels")).where("selected")
-    return chosen.select(*docs.columns, F.monotonically_increasing_id().alias("row_key"))
+    """Documents that the quality classifier selects, each with its number in ``ROW``."""
+    docs = docs.drop(ROW)
+    whole = docs.select(F.struct(*docs.columns).alias("doc"), "doc_id", "text")
+    chosen = select_quality(whole, read_table(spark, sf_dir, "labels")).where("selected")
+    return chosen.select("doc.*", F.monotonically_increasing_id().alias(ROW))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without passages that an earlier one holds; ``n_chars`` follows the new text."""
-    cleaned = line_dedup.dedup_lines(docs)
-    return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    cleaned = line_dedup.dedup_lines(docs.select(F.struct(*docs.columns).alias("doc"), "doc_id", "text"))
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return cleaned.select(*[new.get(c, F.col("doc")[c]).alias(c) for c in docs.columns])
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of every near-duplicate group; one with a null id only if no other is there."""
-    rank = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")
+    rank = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", ROW)
     groups = simhash.near_duplicates(docs.select(rank.alias("rank"), "text"), id_col="rank")
-    others = groups.where("doc_id <> component_id").select("doc_id.row_key")
-    return docs.join(materialize(others, "pipeline-duplicates"), "row_key", "left_anti").select(docs.columns)
+    others = groups.where("doc_id <> component_id").select(f"doc_id.{ROW}")
+    return docs.join(materialize(others, "pipeline-duplicates"), ROW, "left_anti").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in which no benchmark item was found."""
-    found = decontamination.contaminated(docs, read_table(spark, sf_dir, "benchmark"), id_col="row_key")
-    leaks = found.select(F.col("doc_id").alias("row_key")).distinct()
-    return docs.join(materialize(leaks, "pipeline-leaks"), "row_key", "left_anti").select(docs.columns)
+    found = decontamination.contaminated(docs, read_table(spark, sf_dir, "benchmark"), id_col=ROW)
+    leaks = found.select(F.col("doc_id").alias(ROW)).distinct()
+    return docs.join(materialize(leaks, "pipeline-leaks"), ROW, "left_anti").select(docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents of the mix with their size, their source's size and target, and the words and copies taken."""
-    mix = mixing.mix_sources(docs, keep=("row_key",)).where("copies > 0").drop("doc_id")
-    taken = mix.withColumn("taken", F.col("size") * F.col("copies"))
-    return docs.join(taken, "row_key").drop("row_key")
+    mix = mixing.mix_sources(docs, keep=(ROW,)).where("copies > 0")
+    taken = mix.select(ROW, "size", "source_size", "target", "copies", (F.col("size") * F.col("copies")).alias("taken"))
+    return docs.drop(*taken.columns[1:]).join(taken, ROW).drop(ROW)
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
