@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchprep.llm import decontamination, line_dedup, mixing, simhash
@@ -28,19 +28,27 @@ from batchprep.sources.tables import read_table
 ROW = "pipeline_row"
 
 
+def set_aside(docs: DataFrame) -> DataFrame:
+    """Id and text, with all columns but the text put away in ``doc``, where no operator's columns can clash with them."""
+    return docs.select(F.struct(*[c for c in docs.columns if c != "text"]).alias("doc"), "doc_id", "text")
+
+
+def taken_back(columns: list[str], **new: Column) -> list[Column]:
+    """The ``columns`` that :func:`set_aside` put away, with the present text and ``new`` values."""
+    return [{"text": F.col("text"), **new}.get(c, F.col("doc")[c]).alias(c) for c in columns]
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier selects, each with its number in ``ROW``."""
     docs = docs.drop(ROW)
-    whole = docs.select(F.struct(*docs.columns).alias("doc"), "doc_id", "text")
-    chosen = select_quality(whole, read_table(spark, sf_dir, "labels")).where("selected")
-    return chosen.select("doc.*", F.monotonically_increasing_id().alias(ROW))
+    chosen = select_quality(set_aside(docs), read_table(spark, sf_dir, "labels")).where("selected")
+    return chosen.select(*taken_back(docs.columns), F.monotonically_increasing_id().alias(ROW))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without passages that an earlier one holds; ``n_chars`` follows the new text."""
-    cleaned = line_dedup.dedup_lines(docs.select(F.struct(*docs.columns).alias("doc"), "doc_id", "text"))
-    new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
-    return cleaned.select(*[new.get(c, F.col("doc")[c]).alias(c) for c in docs.columns])
+    cleaned = line_dedup.dedup_lines(set_aside(docs))
+    return cleaned.select(*taken_back(docs.columns, n_chars=F.length("text").cast("long")))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
