@@ -5,6 +5,9 @@
 * ``extract``     first-part-file sample extracts and sample label checks
 * ``rewrite``     row-capped writes and capped folder rewrites
 * ``scheduled``   replays of scheduler requests, an upserted results table and an
-  incremental per-file count refresh, all stored as versioned tables
+  incremental count refresh, stored with one folder per date
+* ``feed_copy``   copies of feeds between object stores, compared row by row
+* ``folder_summaries`` card holders and amounts of any range of dates, from stored sketches
+* ``activity``    use per card holder and fraud rates per terminal
 * ``reports``     one function per report over a folder of feed tables
 """
