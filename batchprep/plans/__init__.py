@@ -9,5 +9,8 @@
 * ``feed_copy``   copies of feeds between object stores, compared row by row
 * ``folder_summaries`` card holders and amounts of any range of dates, from stored sketches
 * ``activity``    use per card holder and fraud rates per terminal
+* ``card_use``    a card's history before each use, terminals where cards may have been stolen
+* ``merchants``   one name per merchant from names as typed
+* ``quarantine``  rows with missing values stored apart
 * ``reports``     one function per report over a folder of feed tables
 """
