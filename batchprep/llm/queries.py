@@ -54,8 +54,7 @@ def toxicity_scores(spark: SparkSession, path: str) -> DataFrame:
     """Toxicity of every document, learned from three quarters of the labelled ones."""
     held_out = is_held_out(F.col("doc_id"), 4, 2)
     docs = read_table(spark, path, "documents").select("doc_id", "text")
-    labels = read_table(spark, path, "labels").select("doc_id", "toxic").where(~held_out & F.col("toxic").isNotNull())
-    lexicon = toxicity.learn_lexicon(docs.join(labels, "doc_id"))
+    lexicon = toxicity.learn_lexicon(docs, read_table(spark, path, "labels").where(~held_out))
     scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(F.col("text"), lexicon).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
 

@@ -13,8 +13,10 @@ or word beginnings that toxic documents use far more often than others.
 from __future__ import annotations
 
 import math
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import ahocorasick
@@ -24,6 +26,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from batchprep.llm.common import materialize
+
 #: Cyrillic and Greek letters, digits and signs, and the Latin letters they are used for.
 LOOK_ALIKES = {
     "а": "a", "е": "e", "о": "o", "р": "p", "с": "c", "у": "y", "х": "x", "і": "i", "ѕ": "s", "к": "k", "м": "m",
@@ -114,8 +118,9 @@ def automaton(entries: dict[str, float]) -> ahocorasick.Automaton:
 def matched_weight(folded: str, machine: ahocorasick.Automaton) -> float:
     """Summed weight of all entries in a folded text outside exception phrases."""
     found = [(end + 1 - size, end + 1, weight) for end, (size, weight) in machine.iter(folded)]
-    excused = [(a, b) for a, b, weight in found if weight is None]
-    return sum(w for a, b, w in found if w is not None and not any(x <= a and b <= y for x, y in excused))
+    excused = sorted((a, b) for a, b, weight in found if weight is None)
+    starts, reach = [a for a, _ in excused], [0, *accumulate((b for _, b in excused), max)]
+    return sum(w for a, b, w in found if w is not None and reach[bisect_right(starts, a)] < b)
 
 
 def features(text: str | None, machine: ahocorasick.Automaton, table: Folding) -> tuple[float, float]:
@@ -135,16 +140,21 @@ def fit_curve(x: np.ndarray, y: np.ndarray, ridge: float = 0.1, steps: int = 50)
     return tuple(float(b) for b in beta)
 
 
-def learn_lexicon(labelled: DataFrame, max_docs: int = 30_000, seed: int = 11) -> Lexicon:
-    """Learn from ``labelled`` (``doc_id``, ``text``, ``toxic`` 0/1).
+def learn_lexicon(docs: DataFrame, labels: DataFrame, max_docs: int = 30_000, seed: int = 11) -> Lexicon:
+    """Learn from ``docs`` (``doc_id``, ``text``) and their ``labels`` (``doc_id``, ``toxic`` 0/1).
 
-    At most about ``max_docs`` documents are used, drawn by hash. Two thirds
-    choose the entries; the others fit the curve, so it sees entries at their
-    worth on new text. Without any toxic document the lexicon is empty.
+    At most about ``max_docs`` labels are used, drawn by hash before any text is
+    read. Two thirds choose the entries; the others fit the curve, so it sees entries
+    at their worth on new text. Null labels are left out. Without any toxic document
+    the lexicon is empty.
     """
-    n = labelled.count()
+    known = labels.where("toxic IS NOT NULL")
     draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(3_000_000))
-    drawn = labelled.withColumn("_draw", draw).where(F.col("_draw") < int(3_000_000 * min(1.0, max_docs / max(n, 1))))
+    share = min(1.0, max_docs / max(known.count(), 1))
+    chosen = known.select("doc_id", "toxic", draw.alias("_draw")).where(F.col("_draw") < int(3_000_000 * share))
+    # Spark knows the size of a stored table, and so whether the texts can stay where they are.
+    chosen = materialize(chosen, "toxicity-labels")
+    drawn = materialize(docs.select("doc_id", "text").join(chosen, "doc_id").drop("doc_id"), "toxicity-sample")
     first, second = drawn.where("_draw % 3 > 0"), drawn.where("_draw % 3 = 0")
     sizes = {bool(r["toxic"]): r["count"] for r in first.groupBy("toxic").count().collect()}
     terms = (

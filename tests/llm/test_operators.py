@@ -222,6 +222,37 @@ def test_toxicity_sees_through_disguise():
     assert toxicity.matched_weight(toxicity.fold("the trash can is full", table), machine) == 0.0
 
 
+def test_only_entries_inside_exception_phrases_are_excused():
+    machine = toxicity.automaton({" idiot ": 2.0, " trash ": 3.0, " can": 5.0})
+    rng, table = random.Random(3), toxicity.Folding()
+    for _ in range(200):
+        said = rng.choices(["trash", "can", "idiot", "proof", "bin", "candle"], k=12)
+        want = 0.0
+        for i, word in enumerate(said):
+            after, before = (said[i + 1:i + 2] or [""])[0], said[i - 1] if i else ""
+            want += 3.0 * (word == "trash" and after not in ("can", "bin")) + 2.0 * (word == "idiot" and after != "proof")
+            want += 5.0 * (word == "candle" or word == "can" and before != "trash")
+        assert toxicity.matched_weight(toxicity.fold(" ".join(said), table), machine) == want
+    begin = time.process_time()
+    assert toxicity.matched_weight(toxicity.fold("trash can " * 50_000, table), machine) == 0.0
+    assert time.process_time() - begin < 5
+
+
+def test_lexicon_is_learned_from_labelled_rows_only(spark, nothing):
+    """The insult is made up for the test."""
+    rng = random.Random(4)
+    rows = [(i, words(rng, 30) + (" zzgrump" if i % 4 == 0 else "")) for i in range(400)] + [(900, None), (None, "zzgrump")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame(
+        [(i, int(i % 4 == 0), "x") for i in range(300)] + [(300, None, "x"), (None, 0, "x"), (900, 0, "x")],
+        "doc_id long, toxic int, text string",
+    )
+    lexicon = toxicity.learn_lexicon(docs, labels)
+    scores = {r.doc_id: r.score for r in docs.select("doc_id", toxicity.toxicity(F.col("text"), lexicon).alias("score")).collect()}
+    assert all((scores[i] >= 0.5) == (i % 4 == 0) for i in range(300, 400)) and scores[900] < 0.5
+    assert toxicity.learn_lexicon(nothing, labels).entries == {}
+
+
 def test_quality_rejects_unlike_text(spark):
     rng = random.Random(4)
     rows = [(i, words(rng, 200) if i % 5 else "$$ !! " * 200) for i in range(300)]
