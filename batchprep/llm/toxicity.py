@@ -151,10 +151,10 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, max_docs: int = 30_000, se
     known = labels.where("toxic IS NOT NULL")
     draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(3_000_000))
     share = min(1.0, max_docs / max(known.count(), 1))
-    chosen = known.select("doc_id", "toxic", draw.alias("_draw")).where(F.col("_draw") < int(3_000_000 * share))
-    # Spark knows the size of a stored table, and so whether the texts can stay where they are.
-    chosen = materialize(chosen, "toxicity-labels")
-    drawn = materialize(docs.select("doc_id", "text").join(chosen, "doc_id").drop("doc_id"), "toxicity-sample")
+    chosen = known.select("doc_id", "toxic", draw.alias("_draw")).where(F.col("_draw") < int(3_000_000 * share)).distinct()
+    # About ``max_docs`` labels at most, as repeated ones are left out, so the texts stay where they are.
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").drop("doc_id")
+    drawn = materialize(sample, "toxicity-sample")
     first, second = drawn.where("_draw % 3 > 0"), drawn.where("_draw % 3 = 0")
     sizes = {bool(r["toxic"]): r["count"] for r in first.groupBy("toxic").count().collect()}
     terms = (
