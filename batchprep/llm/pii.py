@@ -2,8 +2,9 @@
 
 Emails, IP addresses, payment cards and international phone numbers are
 reported whenever their pattern and their check (octet range, Luhn, digit
-count) hold. Two weaker kinds need more: account numbers must pass the mod-97
-check, and phone numbers without a country code need a telling word nearby.
+count) hold. Weaker kinds need more: account numbers must pass the mod-97 check,
+and phone numbers without a country code need a telling word nearby. So do secrets,
+such as access tokens: runs of mixed letters and digits that could as well be ids.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-KINDS = ("email", "ip", "card", "phone", "iban", "local_phone")
+KINDS = ("email", "ip", "card", "phone", "iban", "local_phone", "secret")
 BASE_KINDS = KINDS[:4]
 
 #: Words that raise the score of a span of that kind when they stand just before or after it.
@@ -28,9 +29,13 @@ CONTEXT = {
     "phone": ("phone", "tel", "call", "mobile", "fax", "telefon", "téléphone", "teléfono"),
     "iban": ("iban", "account", "bank", "konto", "compte", "cuenta"),
     "local_phone": ("phone", "tel", "call", "mobile", "fax", "telefon", "téléphone", "teléfono"),
+    "secret": (
+        "token", "secret", "password", "passwd", "pwd", "key", "apikey", "api_key", "access_key", "secret_key",
+        "access_token", "bearer", "credential", "credentials",
+    ),
 }
 #: Score of a confirmed span without context; what context adds; the score a span must reach.
-BASE_SCORE = {"email": 0.9, "ip": 0.6, "card": 0.8, "phone": 0.7, "iban": 0.8, "local_phone": 0.3}
+BASE_SCORE = {"email": 0.9, "ip": 0.6, "card": 0.8, "phone": 0.7, "iban": 0.8, "local_phone": 0.3, "secret": 0.3}
 CONTEXT_BONUS = 0.3
 THRESHOLD = 0.5
 CONTEXT_CHARS = 30
@@ -42,6 +47,10 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
 _LOCAL_PHONE = re.compile(r"(?<![0-9A-Za-z+])\(?0?[1-9][0-9]{1,3}\)?[ .-][0-9]{3}[ .-]?[0-9]{4}(?![0-9A-Za-z])")
+_SECRET = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,256}+(?![A-Za-z0-9+/_-])")
+#: Random strings change from letters to digits often, words with a number in them rarely.
+_LETTER_DIGIT = re.compile(r"[A-Za-z][0-9]")
+MIN_CHANGES = 3
 _WORD = re.compile(r"\w+")
 _NOT_DIGIT = re.compile(r"[^0-9]+")
 
@@ -99,6 +108,9 @@ def _candidates(text: str) -> Iterator[tuple[str, int, int]]:
             yield "iban", *m.span()
     for m in _LOCAL_PHONE.finditer(text):
         yield "local_phone", *m.span()
+    for m in _SECRET.finditer(text):
+        if len(_LETTER_DIGIT.findall(m.group())) >= MIN_CHANGES:
+            yield "secret", *m.span()
 
 
 def find_spans(text: str) -> list[Span]:
