@@ -52,7 +52,7 @@ def test_secrets_need_a_telling_word():
     text = f'TOKEN = "{secret}"{apart}{secret}{apart}key: Release-Notes-2024-Final'
     assert [(s.kind, text[s.start:s.end], s.start) for s in pii.find_spans(text)] == [("secret", secret, 9)]
     # A card number inside a secret is still reported as one, and the secret is not reported again.
-    assert [s.kind for s in pii.find_spans("key a1b2c3d4-4111111111111111-e5")] == ["card"]
+    assert [s.kind for s in pii.find_spans("key a1b2c3d-4111111111111111-e5")] == ["card"]
     begin = time.process_time()
     assert pii.find_spans("a1-" * 200_000 + "key") == []
     assert time.process_time() - begin < 5
