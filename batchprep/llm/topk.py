@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 
 from batchprep.llm.common import materialize
 
-#: Vectors per block, and blocks that one task searches for one block of queries.
+#: Vectors per block, blocks that one task searches for one block of queries, and queries in such a block.
+#: Every block of queries takes a copy of the vectors, so queries fill blocks as large as a task holds with ease.
 BLOCK_ROWS = 256
 BLOCKS_PER_LANE = 32
-QUERIES_PER_BLOCK = 1024
+QUERIES_PER_BLOCK = 8192
 #: Below this, products and sums of whole numbers are exact in double precision.
 EXACT = 2.0**53
 
