@@ -266,6 +266,31 @@ def test_lexicon_is_learned_from_labelled_rows_only(spark, nothing):
     assert toxicity.learn_lexicon(nothing, labels).entries == {}
 
 
+def test_mix_targets_match_dealing_step_by_step(spark):
+    rng = random.Random(12)
+    names = ["a", "b", "c", "d", "é", "", None]
+    rows = [(i, words(rng, rng.randint(0, 30)), names[min(int(rng.expovariate(0.6)), 6)]) for i in range(900)]
+    rows += [(900 + i, "one", name) for i, name in enumerate(names)] + [(950, None, "a")]
+    got = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    source = {i: name for i, _, name in rows}
+    sizes = Counter()
+    for _, text, name in rows:
+        sizes[name] += len((text or "").split())
+    weights = dict(zip(sorted(n for n in names if n is not None) + [None], [5, 2, 1, 5, 2, 1, 5]))
+    left, still, want = 1.5 * sum(sizes.values()), set(names), {}
+    while still:
+        rate = left / sum(weights[n] for n in still)
+        full = {n for n in still if rate * weights[n] > 2 * sizes[n]}
+        want |= {n: 2 * sizes[n] if full else rate * weights[n] for n in full or still}
+        left, still = left - sum(want[n] for n in full), still - full if full else set()
+    taken = Counter()
+    for r in got:
+        assert (r.source_size, r.target) == (sizes[source[r.doc_id]], pytest.approx(want[source[r.doc_id]]))
+        assert 0 <= r.copies <= 2
+        taken[source[r.doc_id]] += r.size * r.copies
+    assert len(got) == len(rows) and all(abs(taken[n] - want[n]) <= 30 for n in names)
+
+
 def test_quality_rejects_unlike_text(spark):
     rng = random.Random(4)
     rows = [(i, words(rng, 200) if i % 5 else "$$ !! " * 200) for i in range(300)]
