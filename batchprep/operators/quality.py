@@ -151,8 +151,9 @@ def latest_rows(df: DataFrame, key: str = "tx_id", order: Sequence[str] = ("batc
     Re-deliveries and corrections land in later folders, so the latest folder
     wins. Remaining ties fall to the other columns in stored order, each ranked
     with nulls lowest; exact copies are equal anyway, so the choice is repeatable.
-    Keeping only the first row number lets each task drop all but one candidate per
-    key before the shuffle, so repeats and a hot key collapse early.
+    Rows are brought together by key before they are sorted. Ids seldom repeat, so
+    sorting each task's share of the input first would drop few rows, and large shares
+    would not fit into memory.
     """
     rest = [c for c in df.columns if c != key and c not in order]
     ranks = []
@@ -160,7 +161,7 @@ def latest_rows(df: DataFrame, key: str = "tx_id", order: Sequence[str] = ("batc
         value = F.array_join(F.col(c), "\u001f") if isinstance(df.schema[c].dataType, ArrayType) else F.col(c)
         ranks.append(value.desc_nulls_last())
     place = F.row_number().over(Window.partitionBy(key).orderBy(*ranks))
-    return df.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
+    return df.repartition(F.col(key)).withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 
 def clean_partner_rows(df: DataFrame, key: str = "tx_id", label: str = "fraud_tx") -> DataFrame:

@@ -205,6 +205,11 @@ def test_sample_does_not_depend_on_scan_splits(spark, scratch):
     assert draws[0] == draws[1] and 1500 < len(draws[0]) < 2500
 
 
+def test_latest_rows_are_sorted_after_they_are_brought_together(spark):
+    plan = plan_text(quality.latest_rows(_feed(spark, ROWS)), "simple")
+    assert "Exchange" in plan and "Sort" not in plan.split("Exchange")[-1]
+
+
 def test_latest_rows_keeps_the_latest_delivery(spark):
     got = {r.tx_id: r for r in quality.latest_rows(_feed(spark, ROWS)).collect()}
     assert sorted(got) == [1, 2, 3, 4, 5]
