@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from ..operators.quality import latest_rows
 from ..sources.tables import read_table
 
+#: Each use becomes several points in time once it has been moved, so tasks get fewer rows than their size suggests.
+ROWS_PER_TASK = 200_000
+
 CARD_HISTORY_SQL = """
 WITH latest AS (
   SELECT * FROM transactions QUALIFY row_number() OVER (
@@ -36,45 +39,50 @@ def card_history(spark: SparkSession, lake_dir: str, days: tuple[int, ...] = (1,
 
     Later uses never count, so the figures may serve as a model's input. What lies
     between two times is the card's running total at one less that at the other.
-    Totals run within a day and over the days' sums, so a card in constant use is
-    spread over as many tasks as it has days.
+    Time is cut into periods as long as the longest look back. Each use goes to its own
+    period and, as history, to the next one, so totals run within a card's period and a
+    card in constant use is spread over as many tasks as it has periods.
     """
     columns = ["tx_id", "batch_date", "file_name", "tx_ts", "customer_id", "terminal_id", "channel", "amount"]
-    latest = latest_rows(read_table(spark, lake_dir, "transactions").select(*columns))
+    feed = read_table(spark, lake_dir, "transactions").select(*columns)
+    latest = latest_rows(feed)
     known = "customer_id IS NOT NULL AND tx_ts IS NOT NULL"
-    times = ", ".join(f"named_struct('ago', {d}, 'at', tx_ts - INTERVAL '{d}' DAY)" for d in (0, *days))
-    points = latest.where(known).selectExpr("tx_id", "customer_id", "amount", f"inline(array({times}))").selectExpr(
-        "tx_id", "customer_id", "ago", "at", "date(at) AS day", "int(ago = 0) AS n",
-        "if(ago = 0, amount, NULL) AS amount", "if(ago = 0, at, NULL) AS used",
+    uses = latest.where(known).selectExpr(
+        "tx_id", "customer_id", "tx_ts", "amount", f"int(floor(unix_date(date(tx_ts)) / {max(days)})) AS own"
     )
-    per_day = points.groupBy("customer_id", "day").agg(
-        F.sum("n").alias("n"), F.sum("amount").alias("amount"), F.max("used").alias("used")
+    shared = uses.selectExpr("*", "explode(array(own, own + 1)) AS period").repartition(
+        feed.count() // ROWS_PER_TASK + 1, "customer_id", "period"
     )
-    days_before = "OVER (PARTITION BY customer_id ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    earlier = per_day.selectExpr(
-        "customer_id", "day", f"sum(n) {days_before} AS n_days", f"sum(amount) {days_before} AS amount_days",
-        f"max(used) {days_before} AS used_days",
+    times = ", ".join(f"named_struct('ago', {d}, 'at', tx_ts - INTERVAL '{d}' DAY)" for d in (0, *days))
+    points = shared.selectExpr(
+        "tx_id", "customer_id", "period", "own", "amount",
+        f"inline(if(own = period, array({times}), array(named_struct('ago', 0, 'at', tx_ts))))",
     )
-    same_day = (
-        "OVER (PARTITION BY customer_id, day ORDER BY at"
+    before = (
+        "OVER (PARTITION BY customer_id, period ORDER BY at"
         " RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL '0.000001' SECOND PRECEDING)"
     )
     totals = points.selectExpr(
-        "tx_id", "customer_id", "ago", "at", "day", f"sum(n) {same_day} AS n", f"sum(amount) {same_day} AS amount",
-        f"max(used) {same_day} AS used",
-    ).join(earlier, ["customer_id", "day"]).selectExpr(
-        "tx_id", "customer_id", "ago", "at", "coalesce(n, 0) + coalesce(n_days, 0) AS n",
-        "coalesce(amount, 0) + coalesce(amount_days, 0) AS amount", "greatest(used, used_days) AS used",
+        "tx_id", "customer_id", "period", "own", "ago", "at", f"coalesce(sum(int(ago = 0)) {before}, 0) AS n",
+        f"coalesce(sum(if(ago = 0, amount, NULL)) {before}, 0) AS amount", f"max(if(ago = 0, at, NULL)) {before} AS used",
+    ).where("own = period")
+    # The last use of any earlier period, for cards that were not used for long.
+    earlier = uses.groupBy("customer_id", F.col("own").alias("period")).agg(F.max("tx_ts").alias("used")).selectExpr(
+        "customer_id", "period", "max(used) OVER (PARTITION BY customer_id ORDER BY period"
+        " ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS used_earlier",
     )
 
     def at(ago: int, column: str) -> Column:
         return F.max(F.when(F.col("ago") == ago, F.col(column)))
 
-    history = totals.groupBy("tx_id").agg(
-        F.max("customer_id").alias("customer_id"), at(0, "at").alias("tx_ts"),
+    history = totals.groupBy("customer_id", "period", "tx_id").agg(
+        at(0, "at").alias("tx_ts"),
         *[(at(0, "n") - at(d, "n")).alias(f"n_{d}d") for d in days],
         *[(at(0, "amount") - at(d, "amount")).cast("decimal(22,2)").alias(f"amount_{d}d") for d in days],
-        at(0, "used").alias("prev_ts"),
+        at(0, "used").alias("used"),
+    ).join(earlier, ["customer_id", "period"]).select(
+        "tx_id", "customer_id", "tx_ts", *[f"n_{d}d" for d in days], *[f"amount_{d}d" for d in days],
+        F.greatest("used", "used_earlier").alias("prev_ts"),
     )
     unknown = latest.where(f"NOT ({known})").select("tx_id", "customer_id", "tx_ts")
     return history.unionByName(unknown, allowMissingColumns=True)

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from batchprep.operators import names
 from batchprep.plans import card_use, merchants, quarantine
 from batchprep.sources.tables import read_table
-from tests.helpers import assert_same, data_dir, duck, rows_of_spark
+from tests.helpers import assert_same, data_dir, duck, plan_text, rows_of_spark
+from tests.layout import FEED_SCHEMA, feed_rows
 
 
 def distance(a: str, b: str) -> int:
@@ -43,6 +44,13 @@ def test_reports_match_sql(spark, folder):
     assert_same(quarantine.bank_quarantine(spark, d), duck(d), quarantine.FEED_QUARANTINE_SQL)
 
 
+def test_card_history_moves_uses_before_they_become_points_in_time(spark, scratch):
+    spark.createDataFrame(feed_rows("2024-03-01", range(20)), FEED_SCHEMA).write.parquet(f"{scratch}/transactions.parquet")
+    plan = plan_text(card_use.card_history(spark, scratch), "simple")
+    # Read from the end: what stands above the split into points moves no row by transaction again.
+    assert "hashpartitioning(tx_id" not in plan.split("Generate")[0]
+
+
 def test_quarantine_keeps_every_row_and_reruns_replace(spark, scratch):
     d = data_dir("odd")
     first = rows_of_spark(quarantine.bank_quarantine(spark, d, scratch))
