@@ -30,7 +30,7 @@ def card_use_stream(
     def write(batch: DataFrame, batch_id: int) -> None:
         late = F.datediff(F.to_date("batch_date"), F.to_date("tx_ts")) > late_days
         rows = batch.where("tx_ts IS NOT NULL AND customer_id IS NOT NULL")
-        rows.where(~late).select("customer_id", "tx_ts", "tx_id", "terminal_id").distinct().write.mode("overwrite").parquet(
+        rows.where(~late).select("customer_id", "tx_ts", "tx_id", "terminal_id").write.mode("overwrite").parquet(
             f"{table_path}/uses/batch={batch_id}"
         )
         rows.where(late).agg(F.count(F.lit(1)).alias("n_late")).write.mode("overwrite").parquet(f"{table_path}/late/batch={batch_id}")
@@ -48,30 +48,44 @@ def card_sessions(uses: DataFrame, gap: str = "30 MINUTES") -> DataFrame:
     """Sessions per card holder: uses at most ``gap`` apart belong together.
 
     Uses are put in order within a card holder's day, then days are linked, so one very
-    busy card is spread over as many tasks as it has days.
+    busy card is spread over as many tasks as it has days. Sessions within one day are
+    counted where that day's uses already are; only those that go on over midnight are
+    brought together anew.
     """
     pause = F.expr(f"INTERVAL {gap}")
     day = Window.partitionBy("customer_id", "day").orderBy("tx_ts")
     before = F.lag("tx_ts").over(day)
-    times = uses.select("customer_id", "tx_ts").distinct().withColumn("day", F.to_date("tx_ts"))
     # Where a session starts within the day; whether a day's first use starts one depends on the day before.
-    marked = times.withColumn("start", F.when(F.col("tx_ts") > before + pause, F.col("tx_ts")))
-    marked = marked.withColumn("start", F.max("start").over(day))
+    marked = uses.withColumn("day", F.to_date("tx_ts")).repartition("customer_id", "day")
+    marked = marked.withColumn("start", F.when(F.col("tx_ts") > before + pause, F.col("tx_ts")))
+    marked = marked.withColumns({"start": F.max("start").over(day), "day_start": F.min("tx_ts").over(day)})
     days = marked.groupBy("customer_id", "day").agg(
         F.min("tx_ts").alias("first_ts"), F.max("tx_ts").alias("last_ts"), F.max("start").alias("last_start")
     )
     in_order = Window.partitionBy("customer_id").orderBy("day")
-    goes_on = F.coalesce(F.col("first_ts") <= F.lag("last_ts").over(in_order) + pause, F.lit(False))
-    days = days.withColumn("opened", F.when(~goes_on, F.col("first_ts")))
-    # The session that is open when the day begins: the last start of any earlier day, unless this day opens one.
+    comes_on = F.coalesce(F.col("first_ts") <= F.lag("last_ts").over(in_order) + pause, F.lit(False))
+    goes_on = F.coalesce(F.lead("first_ts").over(in_order) <= F.col("last_ts") + pause, F.lit(False))
+    days = days.withColumns({"comes_on": comes_on, "goes_on": goes_on})
+    days = days.withColumn("opened", F.when(~F.col("comes_on"), F.col("first_ts")))
+    # The session that is open when the day begins: the last start of any earlier day.
     latest = F.last(F.coalesce("last_start", "opened"), ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    carried = days.select("customer_id", "day", F.coalesce("opened", latest).alias("carried"))
-    sessions = marked.join(carried, ["customer_id", "day"]).select(
-        "customer_id", "tx_ts", F.coalesce("start", "carried").alias("session_start")
+    links = days.withColumn("carried", F.when(F.col("comes_on"), latest)).where("comes_on OR goes_on").select(
+        "customer_id", "day", "carried", "goes_on", "last_start"
     )
-    return uses.join(sessions, ["customer_id", "tx_ts"]).groupBy("customer_id", "session_start").agg(
-        F.max("tx_ts").alias("session_end"), F.count_distinct("tx_id").alias("n_tx"), F.count_distinct("terminal_id").alias("n_terminals")
+    over_midnight = "(start IS NULL AND carried IS NOT NULL) OR (goes_on AND start <=> last_start)"
+    sessions = marked.join(links, ["customer_id", "day"], "left").select(
+        "customer_id", "day", "tx_ts", "tx_id", "terminal_id", F.coalesce("start", "carried", "day_start").alias("session_start"),
+        F.coalesce(F.expr(over_midnight), F.lit(False)).alias("over_midnight"),
     )
+    end = F.max("tx_ts").alias("session_end")
+    # A set holds no more than one card's uses of a day; counting distinct values would move the rows once more.
+    within = sessions.where("NOT over_midnight").groupBy("customer_id", "day", "session_start").agg(
+        end, *[F.size(F.collect_set(c)).cast("long").alias(n) for c, n in (("tx_id", "n_tx"), ("terminal_id", "n_terminals"))]
+    )
+    across = sessions.where("over_midnight").groupBy("customer_id", "session_start").agg(
+        end, F.count_distinct("tx_id").alias("n_tx"), F.count_distinct("terminal_id").alias("n_terminals")
+    )
+    return within.drop("day").unionByName(across)
 
 
 def read_sessions(spark: SparkSession, table_path: str, gap: str = "30 MINUTES") -> DataFrame:

@@ -13,7 +13,7 @@ from batchprep import streaming
 from batchprep.operators.sampling import balanced_sample
 from batchprep.plans import csv_total, folder_summaries
 from batchprep.streaming.sessions import USES, card_sessions
-from tests.helpers import assert_same, data_dir, duck
+from tests.helpers import assert_same, data_dir, duck, plan_text
 from tests.layout import FEED_SCHEMA, feed_rows, write_day
 
 START = dt.datetime(2024, 3, 1)
@@ -111,6 +111,12 @@ def test_sessions_match_a_plain_walk(spark):
     assert got == plain_sessions(uses)
 
 
+def test_sessions_move_uses_by_day_not_by_time(spark):
+    plan = plan_text(card_sessions(spark.createDataFrame([(1, START, 1, 1)], USES)), "simple")
+    assert "hashpartitioning(customer_id" in plan
+    assert not any("hashpartitioning(customer_id" in line and "tx_ts" in line for line in plan.splitlines())
+
+
 def test_session_stream_ignores_file_order_and_restarts(spark, scratch):
     base, days = f"{scratch}/feed", ["2024-03-01", "2024-03-02", "2024-03-20"]
     rows = {d: feed_rows(d, range(i * 20, i * 20 + 20)) for i, d in enumerate(days)}
